@@ -38,6 +38,11 @@ def utc_wall_clock_seconds(ms: Column | str) -> Column:
     return F.timestamp_add("SECOND", F.floor(_col(ms) / F.lit(1000)), _epoch_ntz())
 
 
+def instant_to_utc_wall_clock(ts: Column | str) -> Column:
+    """An instant (``timestamp``) as its UTC wall-clock ``timestamp_ntz``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _epoch_ntz())
+
+
 def weekday_number(ts: Column | str, convention: str = "sun1") -> Column:
     """Day of week: ``sun1`` Sunday=1..Saturday=7, ``mon0`` Monday=0..Sunday=6,
     ``sun0`` Sunday=0..Saturday=6."""
