@@ -79,9 +79,9 @@ def date_key(ts: Column | str) -> Column:
 
 def compact_date(yyyymmdd: Column | str) -> Column:
     """Integer ``yyyyMMdd`` to a date; impossible dates such as 20200230 give null."""
-    return F.try_to_date(_col(yyyymmdd).cast("string"), F.lit("yyyyMMdd"))
+    return F.try_to_date(_col(yyyymmdd).cast("string"), "yyyyMMdd")
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Signed seconds from ``start`` to ``end`` (microsecond precision, as a double)."""
-    return F.timestampdiff("MICROSECOND", _col(start), _col(end)) / F.lit(1_000_000.0)
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(1_000_000.0)
