@@ -96,3 +96,8 @@ CROSS JOIN {WEATHER} w
 """
 
 STOPS_SNAPSHOT_INCREMENTAL_SQL = "SELECT * FROM stops WHERE stop_id > 30100"
+
+READ_TOPICS_BY_PATTERN_SQL = """
+SELECT topic, "partition", "offset", "key", value, "timestamp" FROM transit_topics
+WHERE regexp_full_match(topic, 'transit\\.station\\..*')
+"""
