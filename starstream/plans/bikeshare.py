@@ -59,11 +59,15 @@ def unified_trips(old: DataFrame, new: DataFrame) -> DataFrame:
     return drop_sentinel(both.select(*TRIP_COLUMNS), ["start_station_id", "end_station_id"], SENTINEL)
 
 
-def station_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
-    """(station_id, station_name, used_at) from all four roles, one scan per layout."""
+def station_pairs(old: DataFrame, new: DataFrame, with_time: bool = True) -> DataFrame:
+    """(station_id, station_name[, used_at]) from all four roles, one scan per layout.
+
+    Without ``with_time`` the time columns are not even read from the files.
+    """
     def roles(df, specs):
         return df.select(F.inline(F.array(*[
-            F.struct(F.col(i).alias("station_id"), F.col(n).alias("station_name"), F.col(t).alias("used_at"))
+            F.struct(F.col(i).alias("station_id"), F.col(n).alias("station_name"),
+                     *([F.col(t).alias("used_at")] if with_time else []))
             for i, n, t in specs])))
 
     return roles(old, [("start_station_number", "start_station", "start_date"),
@@ -78,7 +82,7 @@ def stations_dim(old: DataFrame, new: DataFrame) -> DataFrame:
     The aggregate combines map-side, so a station that starts a tenth of all
     trips is reduced in every task before the shuffle.
     """
-    pairs = drop_sentinel(station_pairs(old, new), ["station_id"], SENTINEL)
+    pairs = drop_sentinel(station_pairs(old, new, with_time=False), ["station_id"], SENTINEL)
     return pairs.groupBy("station_id").agg(F.min("station_name").alias("station_name"))
 
 
@@ -165,11 +169,18 @@ def publish_trip_star(spark: SparkSession, tables: dict[str, DataFrame], db: str
 # ----------------------------------------------------------- rider questions
 
 def popular_stations(old: DataFrame, new: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` busiest start stations; names are looked up for those ``n`` only."""
+    """The ``n`` busiest start stations; names are looked up for those ``n`` only.
+
+    The station pairs are semi-joined to the ``n`` winning ids (a broadcast of at
+    most ``n`` rows) before their names are aggregated.
+    """
     counts = unified_trips(old, new).groupBy(F.col("start_station_id").alias("station_id")).agg(
         F.count(F.lit(1)).alias("trips"))
     top = preview(counts, n, [F.col("trips").desc(), F.col("station_id").asc()])
-    return (top.join(stations_dim(old, new), "station_id", "left")
+    pairs = station_pairs(old, new, with_time=False).join(
+        F.broadcast(top.select("station_id")), "station_id", "left_semi")
+    names = pairs.groupBy("station_id").agg(F.min("station_name").alias("station_name"))
+    return (top.join(names, "station_id", "left")
             .select("rank", "station_id", "station_name", "trips"))
 
 

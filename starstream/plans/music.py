@@ -25,7 +25,7 @@ from starstream.functions.values import hash_key, map_of_records, truncate_decim
 from starstream.operators.keyed import insert_ignore
 from starstream.operators.relational import preview, unique_id
 from starstream.operators.sequence import next_value, previous_value
-from starstream.session import work_dir
+from starstream.session import cut_lineage, work_dir
 from starstream.sinks import write_parquet, write_partitioned
 from starstream.sources.tables import read_table
 
@@ -224,7 +224,9 @@ def user_level_history(log: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
     changes = with_prev.filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("level")))
     # The first event of a user has no previous level; a null previous level can
     # otherwise only follow a null level, which ``!=`` never reports as a change.
-    changes = changes.select("user_id", "level", "ts", "sessionId", "itemInSession")
+    # Change rows are few; materialising them keeps the second ordered scan from
+    # recomputing the first over the whole log.
+    changes = cut_lineage(changes.select("user_id", "level", "ts", "sessionId", "itemInSession"))
     with_next = next_value(changes, ["user_id"], F.floor(F.col("ts") / F.lit(bucket_ms)),
                            ["ts", "sessionId", "itemInSession", "level"], "ts", "_next")
     return with_next.select("user_id", "level", epoch_millis_to_ts("ts").alias("changed_at"),
@@ -357,8 +359,7 @@ def lake_star(log: DataFrame, cat: DataFrame, out: str) -> dict[str, str]:
     paths["songs"] = write_partitioned(songs_dim(cat), f"{out}/songs", ["year", "artist_id"])
     paths["artists"] = write_parquet(artists_dim(cat), f"{out}/artists")
     paths["users"] = write_parquet(users_dim_distinct(log), f"{out}/users")
-    t = time_dim(log).withColumns({})
-    paths["time"] = write_partitioned(t, f"{out}/time", ["year", "month"])
+    paths["time"] = write_partitioned(time_dim(log), f"{out}/time", ["year", "month"])
     paths["songplays"] = write_partitioned(lake_plays(log, cat), f"{out}/songplays", ["year", "month"])
     return paths
 
