@@ -107,12 +107,13 @@ def feed_rejects(messages: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------- continuous jobs
 
-def risk_join_stream(spark: SparkSession, folder: str, out: str, within: str | None = None) -> DataFrame:
+def risk_join_stream(spark: SparkSession, folder: str, out: str, within: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the join over both captured topics as streams; publish each row to
     the output topic table (key = customer, value = JSON) and to a rows table.
     Returns the rows published so far."""
-    scores = read_captured(spark, folder, "score_feed")
-    customers = read_captured(spark, folder, "profile_feed")
+    scores = read_captured(spark, folder, "score_feed", max_files_per_trigger=max_files_per_trigger)
+    customers = read_captured(spark, folder, "profile_feed", max_files_per_trigger=max_files_per_trigger)
     joined = join_scores(scores, customers, within=within)
     run_fan_out(joined, {
         "topic": lambda b, i: batch_folder_sink(f"{out}/topic")(as_topic_records(b, "customer"), i),
@@ -138,9 +139,11 @@ def topic_counts_stream(spark: SparkSession, folder: str, out: str) -> DataFrame
     return read_snapshot(spark, f"{out}/changelog", ["topic"]).select(*COUNT_SCHEMA.fieldNames())
 
 
-def latest_customer_risk_stream(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    state = latest_risk_state(read_captured(spark, folder, "score_feed"),
-                              read_captured(spark, folder, "profile_feed"))
+def latest_customer_risk_stream(spark: SparkSession, folder: str, out: str,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    state = latest_risk_state(
+        read_captured(spark, folder, "score_feed", max_files_per_trigger=max_files_per_trigger),
+        read_captured(spark, folder, "profile_feed", max_files_per_trigger=max_files_per_trigger))
     run_changelog(state, f"{out}/changelog", f"{out}/checkpoint", output_mode="update")
     return latest_risk_view(read_snapshot(spark, f"{out}/changelog", ["email"]))
 
