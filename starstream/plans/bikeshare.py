@@ -251,6 +251,24 @@ def station_renames(old: DataFrame, new: DataFrame) -> DataFrame:
     return per_name.join(names, "station_id", "left_semi")
 
 
+def station_daily_balance(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per station and day: departures, arrivals and their difference, from both
+    layouts, to plan moving bikes between stations.
+
+    Each trip is unpivoted into a departure and an arrival (one scan), then
+    counted in one aggregation that combines map-side.
+    """
+    t = unified_trips(old, new)
+    moves = t.select(F.inline(F.array(
+        F.struct(F.col("start_station_id").alias("station_id"), F.to_date("started_at").alias("date"),
+                 F.lit(1).alias("dep"), F.lit(0).alias("arr")),
+        F.struct(F.col("end_station_id").alias("station_id"), F.to_date("ended_at").alias("date"),
+                 F.lit(0).alias("dep"), F.lit(1).alias("arr")))))
+    return (moves.groupBy("station_id", "date")
+            .agg(F.sum("dep").cast("long").alias("departures"), F.sum("arr").cast("long").alias("arrivals"))
+            .withColumn("net", F.col("arrivals") - F.col("departures")))
+
+
 # ------------------------------------------------------------------ checks
 
 def rides_unique_check(new: DataFrame) -> DataFrame:
@@ -364,5 +382,9 @@ def distinct_values_with_null_job(spark, folder):
                                     ["rideable_type", "member_casual", "start_station_id", "end_station_id"])
 
 
+def station_daily_balance_job(spark, folder):
+    return station_daily_balance(legacy(spark, folder), rides(spark, folder))
+
+
 def station_renames_job(spark, folder):
     return station_renames(legacy(spark, folder), rides(spark, folder))

@@ -158,3 +158,12 @@ UNION ALL SELECT 'trips', 'min_start_date', strftime(min(CAST(started_at AS DATE
 UNION ALL SELECT 'trips', 'max_start_date', strftime(max(CAST(started_at AS DATE)), '%Y-%m-%d'), '2020-12-31',
        strftime(max(CAST(started_at AS DATE)), '%Y-%m-%d') = '2020-12-31' FROM {UNIFIED} u
 """
+
+STATION_DAILY_BALANCE_SQL = f"""
+SELECT station_id, d AS date, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals,
+       CAST(sum(arr) - sum(dep) AS BIGINT) AS net
+FROM (SELECT start_station_id AS station_id, CAST(started_at AS DATE) AS d, 1 AS dep, 0 AS arr FROM {UNIFIED} u
+      UNION ALL
+      SELECT end_station_id, CAST(ended_at AS DATE), 0, 1 FROM {UNIFIED} u)
+GROUP BY 1, 2
+"""

@@ -22,6 +22,7 @@ CASES = [
     (bs.rides_constraints_check_job, sql.RIDES_CONSTRAINTS_CHECK_SQL),
     (bs.distinct_values_with_null_job, sql.DISTINCT_VALUES_WITH_NULL_SQL),
     (bs.station_renames_job, sql.STATION_RENAMES_SQL),
+    (bs.station_daily_balance_job, sql.STATION_DAILY_BALANCE_SQL),
     (bs.raw_table_counts_job, sql.RAW_TABLE_COUNTS_SQL),
     (bs.bikeshare_lake_job, sql.BIKESHARE_LAKE_SQL),
 ]
