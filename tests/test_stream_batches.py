@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from starstream.plans import risk, risk_sql, transit
 from tests.oracle import assert_same, normalise
