@@ -12,6 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starstream.session import cut_lineage
+
+# Ids that may be sent to every task.
+BROADCAST_IDS = 1_000_000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of ``folder``."""
@@ -44,3 +49,15 @@ def to_arrow(spark: SparkSession, schema: str) -> pa.Schema:
     from pyspark.sql.types import StructType
 
     return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def without(docs: DataFrame, rejected: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """``docs`` without the rows whose ids ``rejected`` lists.
+
+    Up to ``BROADCAST_IDS`` ids are sent to every task, so that the texts need
+    not be moved; more are joined by a shuffle.
+    """
+    rejected = cut_lineage(rejected.select(id_column))
+    if rejected.count() <= BROADCAST_IDS:
+        rejected = F.broadcast(rejected)
+    return docs.join(rejected, id_column, "left_anti")

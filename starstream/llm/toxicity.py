@@ -78,8 +78,12 @@ class SentenceModel(dict):
 
 
 def text_score(log_odds: list[float]) -> float:
-    """Noisy-or: the chance that at least one sentence is toxic; 0 without sentences."""
-    return -math.expm1(-sum(max(x, 0) + math.log1p(math.exp(-abs(x))) for x in log_odds if x >= CLEAN_ODDS))
+    """Noisy-or: the chance that at least one sentence is toxic; 0 without sentences.
+
+    Of sentences that count as clean, only the worst one adds to it.
+    """
+    least = min(CLEAN_ODDS, max(log_odds, default=0))
+    return 0.0 - math.expm1(-sum(max(x, 0) + math.log1p(math.exp(-abs(x))) for x in log_odds if x >= least))
 
 
 def fit(texts: list[np.ndarray], labels: np.ndarray) -> SentenceModel:
