@@ -27,8 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starstream.llm.texts import map_texts, read_table, to_arrow
-from starstream.session import cut_lineage
+from starstream.llm.texts import map_texts, read_table, stored, to_arrow
 
 LENGTH = 100
 ANCHOR = 32
@@ -124,7 +123,7 @@ def anchor_rows(texts: DataFrame) -> DataFrame:
 
 def with_spans(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     """Join the ``spans`` of each text, sent to every task if they are few."""
-    spans = cut_lineage(spans)
+    spans = stored(spans)
     entries = spans.agg(F.sum(F.size("spans"))).first()[0] or 0
     return texts.join(F.broadcast(spans) if entries <= BROADCAST_SPANS else spans, "id", how)
 
@@ -173,19 +172,19 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     """``id``, ``start``, ``end`` of byte spans made of repeated strings; spans may overlap."""
     rows = anchor_rows(texts)
     shared = rows.groupBy("bucket").agg(F.count("*").alias("rows"), F.bool_or("tied").alias("any_tied")).where(
-        "rows > 1 or any_tied").select("bucket")
-    rows = cut_lineage(rows.join(shared, "bucket"))
+        "rows > 1 or any_tied").select("bucket", "any_tied")
+    rows = stored(rows.drop("tied").join(shared, "bucket"))
     place = F.struct("id", "start")
-    different = cut_lineage(rows.groupBy("bucket", "whole").agg(
-        F.min(F.struct("id", "start", "strings")).alias("first"), F.count("*").alias("times"), F.bool_or("tied").alias("tied")))
+    different = stored(rows.groupBy("bucket", "whole").agg(
+        F.min(F.struct("id", "start", "strings")).alias("first"), F.count("*").alias("times"), F.bool_or("any_tied").alias("any_tied")))
     equal = (rows.join(different.where("times > 1").select("bucket", "whole", "first"), ["bucket", "whole"])
              .where(place > F.struct("first.id", "first.start"))
              .select("id", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("end")))
-    open_buckets = different.groupBy("bucket").agg(F.count("*").alias("texts"), F.bool_or("tied").alias("any_tied")).where(
+    open_buckets = different.groupBy("bucket").agg(F.count("*").alias("texts"), F.bool_or("any_tied").alias("any_tied")).where(
         "texts > 1 or any_tied").select("bucket", (F.col("texts") > BUCKET_ROWS).alias("large"))
     to_refine = different.join(open_buckets, "bucket").groupBy(F.col("first.id").alias("id")).agg(
         F.collect_list(F.struct("first.start", "first.strings", "bucket", "large")).alias("spans"))
-    slices = cut_lineage(with_spans(texts, to_refine, "inner").select("id", F.col("text").cast("binary").alias("text"),
+    slices = stored(with_spans(texts, to_refine, "inner").select("id", F.col("text").cast("binary").alias("text"),
                                                                       F.explode("spans").alias("span"))
                          .select("id", "span.start", "span.bucket", "span.large", F.substring(
                              "text", F.col("span.start") + 1, F.col("span.strings") + LENGTH - 1).alias("slice")))
@@ -195,16 +194,31 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     return equal.unionByName(small).unionByName(repeats_of_large_buckets(slices.where("large")))
 
 
-def cut_text(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, list[tuple[int, int]]]:
-    """The text without its spans, and the spans merged."""
-    merged: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
-        else:
-            merged.append((start, end))
-    edges = [0, *(edge for span in merged for edge in span), len(text)]
-    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), merged
+def merged_spans(spans: DataFrame) -> DataFrame:
+    """One row per text with its ``spans``, merged where they touch or overlap, in order."""
+    columns = "id long, spans array<struct<start:int,end:int>>"
+    schema = to_arrow(spans.sparkSession, columns)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = []
+            for spans in batch.column(1).to_pylist():
+                merged.append([spans[0]])
+                for span in spans[1:]:
+                    if span["start"] <= merged[-1][-1]["end"]:
+                        merged[-1][-1]["end"] = max(span["end"], merged[-1][-1]["end"])
+                    else:
+                        merged[-1].append(span)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(merged, schema.field(1).type)], schema=schema)
+
+    return (spans.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+            .mapInArrow(merge, columns))
+
+
+def cut_text(text: bytes, spans: list[dict]) -> bytes:
+    """The text without its merged spans."""
+    edges = [0, *(edge for span in spans for edge in (span["start"], span["end"])), len(text)]
+    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -218,17 +232,16 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     whole, and an empty table gives an empty result.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    spans = repeated_spans(texts).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = merged_spans(repeated_spans(texts))
     columns = "doc_id long, n_bytes long, spans array<struct<start:int,end:int>>, kept binary"
     schema = to_arrow(docs.sparkSession, columns)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, contents, spans = (column.to_pylist() for column in batch.columns)
-            done = [cut_text(text, [(s["start"], s["end"]) for s in found or []]) for text, found in zip(contents, spans)]
-            yield pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip((
-                ids, [len(text) for text in contents], [[{"start": a, "end": b} for a, b in merged] for _, merged in done],
-                [kept for kept, _ in done]), schema)], schema=schema)
+            spans = [found or [] for found in spans]
+            columns = ids, [len(text) for text in contents], spans, list(map(cut_text, contents, spans))
+            yield pa.RecordBatch.from_arrays([pa.array(c, field.type) for c, field in zip(columns, schema)], schema=schema)
 
     return (with_spans(texts, spans, "left").select("id", F.col("text").cast("binary").alias("text"), "spans")
             .mapInArrow(cut, columns))

@@ -6,13 +6,14 @@ columns, and keep nothing else, so further columns of any name do no harm.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starstream.session import cut_lineage
+from starstream.session import checkpoint_root, cut_lineage
 
 # Ids that may be sent to every task.
 BROADCAST_IDS = 1_000_000
@@ -51,6 +52,17 @@ def to_arrow(spark: SparkSession, schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written as a compressed table in the shared work folder and read again.
+
+    For large intermediate results that several later steps read; the folder's
+    owner clears it like other checkpoints.
+    """
+    path = f"{checkpoint_root(rows.sparkSession)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def without(docs: DataFrame, rejected: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """``docs`` without the rows whose ids ``rejected`` lists.
 
