@@ -84,13 +84,18 @@ def decode_base64(c: Column | str) -> Column:
 
 
 def parse_json(c: Column | str, schema) -> Column:
-    """JSON text to a typed struct; malformed text or mismatched fields give nulls."""
-    return F.from_json(_col(c), schema, {"mode": "PERMISSIVE"})
+    """Text that is one JSON object to a typed struct; other text and mismatched fields give nulls.
+
+    Dates must be complete, as ``yyyy-MM-dd``.
+    """
+    return F.when(is_json_object(c), F.from_json(_col(c), schema, {"mode": "PERMISSIVE", "dateFormat": "yyyy-MM-dd"}))
 
 
 def is_json_object(c: Column | str) -> Column:
-    """True when the text is one complete JSON object."""
-    return F.json_object_keys(_col(c)).isNotNull()
+    """True when the text is one complete JSON object and nothing follows it."""
+    # Spark's JSON functions stop after the first value; as an array's only item it must be all there is.
+    alone = F.json_array_length(F.concat(F.lit("["), _col(c), F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(_col(c)).isNotNull() & alone, F.lit(False))
 
 
 def row_to_json(df: DataFrame) -> Column:

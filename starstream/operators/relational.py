@@ -121,13 +121,14 @@ def count_distinct_with_null(df: DataFrame, cols: list[str]) -> DataFrame:
 
     All columns are handled in one scan: each row is unpivoted into
     ``(column_name, value)`` pairs, which are de-duplicated (map-side first)
-    and then counted per column.
+    and then counted per column.  A column of an empty table has 0.
     """
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     pairs = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
         for c in cols])))
-    return (pairs.distinct()
-            .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values")))
+    counts = pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+    return names.join(counts, "column_name", "left").fillna(0)
 
 
 def group_count(df: DataFrame, keys: list[str], col: str, alias: str = "count") -> DataFrame:

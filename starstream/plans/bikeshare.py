@@ -146,7 +146,7 @@ def bikeshare_lake(spark: SparkSession, tables: dict[str, DataFrame], out: str)
 
 
 def read_lake(spark: SparkSession, tables: dict[str, DataFrame], paths: dict[str, str]) -> dict[str, DataFrame]:
-    return {n: spark.read.schema(tables[n].schema).parquet(p) for n, p in paths.items()}
+    return {n: spark.read.schema(tables[n].schema).parquet(p).select(*tables[n].columns) for n, p in paths.items()}
 
 
 def publish_trip_star(spark: SparkSession, tables: dict[str, DataFrame], db: str, location: str,

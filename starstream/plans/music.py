@@ -36,6 +36,10 @@ def catalog(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "song_catalog")
 
 
+# Tasks that share out the song table's many small folders, one per year and artist.
+SONG_FOLDER_TASKS = 64
+
+
 def activity(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "listen_log")
 
@@ -258,7 +262,9 @@ def daily_listeners_approx(log: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def recent_plays_top(log: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` most recent distinct plays, ranked in a repeatable order."""
-    p = plays(log).distinct()
+    # Only plays of the newest times can be among them, so only those are compared as whole rows.
+    newest = plays(log).select("ts").distinct().orderBy(F.desc("ts")).limit(n)
+    p = plays(log).join(F.broadcast(newest), "ts", "left_semi").distinct()
     order = [F.col("ts").desc(), F.col("sessionId").desc(), F.col("itemInSession").desc(),
              F.col("userId").asc()]
     top = preview(p, n, order)
@@ -356,7 +362,8 @@ def lake_star(log: DataFrame, cat: DataFrame, out: str) -> dict[str, str]:
     users and artists are small and unpartitioned.
     """
     paths = {}
-    paths["songs"] = write_partitioned(songs_dim(cat), f"{out}/songs", ["year", "artist_id"])
+    paths["songs"] = write_partitioned(songs_dim(cat), f"{out}/songs", ["year", "artist_id"],
+                                       tasks=SONG_FOLDER_TASKS)
     paths["artists"] = write_parquet(artists_dim(cat), f"{out}/artists")
     paths["users"] = write_parquet(users_dim_distinct(log), f"{out}/users")
     paths["time"] = write_partitioned(time_dim(log), f"{out}/time", ["year", "month"])

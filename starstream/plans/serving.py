@@ -16,7 +16,7 @@ from starstream.operators.keyed import cluster_layout, keyed_table
 from starstream.operators.quality import audit_counts
 from starstream.plans.music import activity
 from starstream.session import input_tag, work_dir
-from starstream.sinks import load_truncate, reset_tables, write_csv
+from starstream.sinks import load_truncate, reset_tables, write_csv, write_parquet
 from starstream.schemas import LISTEN_LOG
 from pyspark.sql import types as T
 
@@ -102,7 +102,7 @@ def serving_load(spark: SparkSession, log: DataFrame, out: str, db: str) -> Data
     Returns ``table_name, rows`` read from the loaded tables.
     """
     events = clean_events(log, keep_source=True)
-    write_csv(events.drop("source_file"), f"{out}/events_csv")
+    write_csv(events.drop("source_file"), f"{out}/events_csv", single_file=False)
     tables = {name: build(events) for name, (build, _, _) in KEYED_TABLES.items()}
     reset_tables(spark, db, f"{out}/keyspace", {n: _ddl(t) for n, t in tables.items()})
     for name, (_, pk, ck) in KEYED_TABLES.items():
@@ -119,10 +119,9 @@ def serving_load(spark: SparkSession, log: DataFrame, out: str, db: str) -> Data
 
 def event_export_clean_job(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "event_export_clean", folder)
-    write_csv(clean_events(activity(spark, folder)), f"{out}/events_csv")
-    return (spark.read.schema(CLEAN_SCHEMA).option("header", True)
-            .option("quote", '"').option("escape", '"').option("multiLine", True)
-            .csv(f"{out}/events_csv"))
+    events = spark.read.parquet(write_parquet(clean_events(activity(spark, folder)), f"{out}/events"))
+    write_csv(events, f"{out}/events_csv")
+    return events
 
 
 def export_clean_audit_job(spark, folder):

@@ -45,7 +45,7 @@ def typed_trips(raw: DataFrame) -> DataFrame:
     ok_dur = dur.rlike(_DECIMAL)
     ok_by = (by == "") | (by.rlike(_INTEGER) & by.try_cast("int").isNotNull())
     return raw.filter(ok_dur & ok_by).withColumns({
-        "tripduration": F.round(dur.cast("decimal(38,10)"), 2).cast(DURATION_TYPE),
+        "tripduration": F.round(dur.try_cast("decimal(38,10)"), 2).cast(DURATION_TYPE),
         "birthyear": F.when(by == "", F.lit(None).cast("int")).otherwise(by.try_cast("int")),
     }).select(*TRIP_TABLE_COLUMNS)
 
@@ -71,13 +71,13 @@ def load_rejects(raw: DataFrame) -> DataFrame:
 def load_months(raw: DataFrame, table_path: str, year: int, months: list[int]) -> str:
     """Append the given ``year/month`` folders to the trips table.
 
-    Dynamic partition overwrite replaces only the partitions being written, so
-    a rerun of a month never duplicates its rows and other months stay as they
+    Each month's own folder is replaced, so a rerun never duplicates its rows, a
+    month whose rows are all rejected is emptied, and other months stay as they
     are.  The folder filter is a partition filter on the raw exports.
     """
-    part = typed_trips(raw.filter((F.col("year") == year) & F.col("month").isin(months)))
-    (part.hint("rebalance", "year", "month").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(table_path))
+    for month in months:
+        part = typed_trips(raw.filter((F.col("year") == year) & (F.col("month") == month)))
+        write_parquet(part.drop("year", "month"), f"{table_path}/year={year}/month={month}")
     return table_path
 
 

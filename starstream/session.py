@@ -17,15 +17,15 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
 def configure(spark: SparkSession, overrides: dict[str, str] | None = None) -> SparkSession:
-    """Apply ``RECOMMENDED_CONF`` (and ``overrides``) to a running session."""
-    for key, value in {**RECOMMENDED_CONF, **(overrides or {})}.items():
+    """Apply ``RECOMMENDED_CONF`` where the session has no setting, and ``overrides`` always."""
+    unset = {key: value for key, value in RECOMMENDED_CONF.items() if spark.conf.get(key, None) is None}
+    for key, value in {**unset, **(overrides or {})}.items():
         spark.conf.set(key, value)
     return spark
 

@@ -7,7 +7,10 @@ by these loads lives on shared storage, never in a process-local default.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str) -> str:
@@ -16,14 +19,22 @@ def write_parquet(df: DataFrame, path: str) -> str:
     return path
 
 
-def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "overwrite") -> str:
+def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "overwrite",
+                      tasks: int | None = None) -> str:
     """Write a table partitioned by ``by``.
 
     ``rebalance`` on the partition columns gives each output folder a few
     well-sized files; adaptive execution splits a hot partition value across
-    tasks instead of writing it from one task.
+    tasks instead of writing it from one task.  For very many small folders name
+    a number of ``tasks``, which then share them out.
+
+    Folder names can't tell empty text from null, so the columns stay in the
+    files and the folders are named after copies, ``<column>_folder``.
     """
-    (df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path))
+    folders = [f"{column}_folder" for column in by]
+    copied = df.withColumns({folder: F.col(column) for folder, column in zip(folders, by)})
+    spread = copied.repartition(tasks, *folders) if tasks else copied.hint("rebalance", *folders)
+    (spread.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*folders).parquet(path))
     return path
 
 
@@ -36,6 +47,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
     out = df.repartition(1) if single_file else df
     (out.write.mode("overwrite")
         .option("header", True).option("quote", '"').option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path))
     return path
 
@@ -44,13 +56,16 @@ def reset_tables(spark: SparkSession, db: str, location: str, ddl: dict[str, str
     """Drop and create a database and its tables, then list them.
 
     ``ddl`` maps table name to a column list such as ``"id BIGINT, name STRING"``.
+    Each table gets a new folder under ``location``, so it starts empty even where
+    the catalog no longer knows what an earlier session wrote.
     """
+    run = uuid.uuid4().hex[:12]
     spark.sql(f"DROP DATABASE IF EXISTS {db} CASCADE")
     spark.sql(f"CREATE DATABASE {db} LOCATION '{location}'")
     for name, cols in ddl.items():
         spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
         spark.sql(f"CREATE TABLE {db}.{name} ({cols}) USING parquet "
-                  f"LOCATION '{location}/{name}'")
+                  f"LOCATION '{location}/{name}-{run}'")
     return [r["tableName"] for r in spark.sql(f"SHOW TABLES IN {db}").collect()]
 
 

@@ -141,7 +141,7 @@ def file_inventory(spark: SparkSession, root: str, depth: int = 1) -> DataFrame:
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
              .select("path", "length"))
-    rel = F.regexp_replace("path", "^.*?" + root.rstrip("/").split(":")[-1] + "/", "")
+    rel = F.regexp_replace("path", "^.*?\\Q" + root.rstrip("/").split(":")[-1] + "/\\E", "")
     folder = F.substring_index(rel, "/", depth)
     return (files.select(folder.alias("folder"), rel.alias("file"), "length")
             .groupBy("folder").agg(F.count(F.lit(1)).alias("files"), F.min("file").alias("first_file"),

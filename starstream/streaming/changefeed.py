@@ -45,7 +45,7 @@ def reject_reasons(messages: DataFrame) -> DataFrame:
     entries = env["zSetEntries"]
     element = array_item_field(entries, 0, "element")
     text = decode_base64(element)
-    keys = F.json_object_keys(text)
+    keys = F.when(is_json_object(text), F.json_object_keys(text))
     c = parse_json(text, CUSTOMER)
     reason = (F.when(~is_json_object("value") | entries.isNull(), F.lit("bad_envelope"))
               .when(F.size(entries) == 0, F.lit("no_entries"))

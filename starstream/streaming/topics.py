@@ -21,8 +21,7 @@ def select_topics(messages: DataFrame, topics: list[str] | None = None,
     if topics is not None:
         return messages.filter(F.col("topic").isin(topics))
     if pattern is not None:
-        anchored = pattern if pattern.startswith("^") else "^(?:" + pattern + ")$"
-        return messages.filter(F.col("topic").rlike(anchored))
+        return messages.filter(F.col("topic").rlike(f"^(?:{pattern})$"))
     return messages
 
 
