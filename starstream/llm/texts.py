@@ -63,13 +63,16 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def without(docs: DataFrame, rejected: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """``docs`` without the rows whose ids ``rejected`` lists.
+def computed_side(ids: DataFrame) -> DataFrame:
+    """``ids``, a narrow table, computed once to be joined to texts.
 
-    Up to ``BROADCAST_IDS`` ids are sent to every task, so that the texts need
+    Up to ``BROADCAST_IDS`` rows are sent to every task, so that the texts need
     not be moved; more are joined by a shuffle.
     """
-    rejected = cut_lineage(rejected.select(id_column))
-    if rejected.count() <= BROADCAST_IDS:
-        rejected = F.broadcast(rejected)
-    return docs.join(rejected, id_column, "left_anti")
+    ids = cut_lineage(ids)
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+def without(docs: DataFrame, rejected: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """``docs`` without the rows whose ids ``rejected`` lists."""
+    return docs.join(computed_side(rejected.select(id_column)), id_column, "left_anti")

@@ -28,7 +28,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starstream.llm.texts import read_table, to_arrow
+from starstream.llm.texts import computed_side, read_table, to_arrow
 from starstream.session import checkpoint_root
 
 # Payload bytes of a shard, and compressed bytes after which a file is closed.
@@ -114,7 +114,7 @@ def with_revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
                 .where("pages > 1").drop("pages"))
     revisits = (marked.join(repeated, ["digest", "size"]).where("page_id != refers_to")
                 .select(F.col("page_id").alias("revisit_id"), "refers_to"))
-    return pages.join(revisits, F.col("page_id") == F.col("revisit_id"), "left").drop("revisit_id")
+    return pages.join(computed_side(revisits), F.col("page_id") == F.col("revisit_id"), "left").drop("revisit_id")
 
 
 def with_shards(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
