@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starstream.llm.texts import map_texts, read_table
+from starstream.session import cut_lineage
 
 # How byte-level BPE rank files part a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 # Lengths whose running sums are taken together, so that no task sees the whole histogram.
-LENGTH_BLOCK = 4096
+LENGTH_BLOCK = 512
 
 
 @cache
@@ -56,7 +57,7 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     ``kept_tokens`` remain when all texts are cut to it, out of ``all_tokens``;
     ``quantile`` is the share of texts no longer than it.
     """
-    counts = (lengths.groupBy("length").agg(F.count("*").alias("documents"))
+    counts = (cut_lineage(lengths.groupBy("length").agg(F.count("*").alias("documents")))
               .withColumn("tokens", F.col("length") * F.col("documents"))
               .withColumn("block", F.floor(F.col("length") / LENGTH_BLOCK)))
     blocks = counts.groupBy("block").agg(F.sum("documents").alias("block_documents"),
