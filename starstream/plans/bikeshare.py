@@ -226,6 +226,38 @@ def rides_vs_covid(old: DataFrame, new: DataFrame, covid: DataFrame) -> DataFram
                     "deathIncrease", "hospitalizedCurrently"))
 
 
+WEATHER_FACTORS = ["tavg", "tmax", "tmin", "awnd", "wet"]
+COVID_FACTORS = ["positiveIncrease", "deathIncrease", "hospitalizedCurrently"]
+
+
+def ride_factor_correlations(old: DataFrame, new: DataFrame, weather: DataFrame, covid: DataFrame) -> DataFrame:
+    """Pearson correlation of a day's trips with each weather and COVID factor.
+
+    Days from the first to the last trip count, those without trips as 0.  The
+    correlation is null where either side never varies or fewer than two days
+    have the factor.
+    """
+    def factors(days: DataFrame, names: list[str]) -> DataFrame:
+        return days.select("date", F.inline(F.array(*[
+            F.struct(F.lit(name).alias("factor"), F.col(name).cast("double").alias("value")) for name in names])),
+            F.col("trips").cast("double").alias("trips"))
+
+    # One row: the first and last day with trips.
+    period = daily_trips(old, new).agg(F.min("date").alias("first_day"), F.max("date").alias("last_day"))
+    known = (factors(rides_vs_weather(old, new, weather), WEATHER_FACTORS)
+             .unionByName(factors(rides_vs_covid(old, new, covid), COVID_FACTORS))
+             .where("value IS NOT NULL")
+             .join(F.broadcast(period), F.col("date").between(F.col("first_day"), F.col("last_day"))))
+    spread = F.stddev_pop("trips") * F.stddev_pop("value")
+    measured = known.groupBy("factor").agg(
+        F.count("*").alias("days"), F.try_divide(F.covar_pop("trips", "value"), spread).alias("correlation"))
+    names = old.sparkSession.createDataFrame([(name,) for name in WEATHER_FACTORS + COVID_FACTORS], "factor string")
+    # Rounding can carry a perfect correlation just past 1.
+    bounded = F.when(F.abs("correlation") > 1, F.signum("correlation")).otherwise(F.col("correlation"))
+    return names.join(measured, "factor", "left").select(
+        "factor", F.coalesce("days", F.lit(0)).alias("days"), bounded.alias("correlation"))
+
+
 def trip_duration_quantiles_approx(old: DataFrame, new: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Exact trip counts and approximate median / 90th-percentile durations per
     start station (sketches merged map-side; rank error about 1/accuracy)."""
@@ -357,6 +389,11 @@ def rides_vs_covid_job(spark, folder):
                           read_table(spark, folder, "covid_daily"))
 
 
+def ride_factor_correlations_job(spark, folder):
+    return ride_factor_correlations(legacy(spark, folder), rides(spark, folder),
+                                    read_table(spark, folder, "weather_daily"), read_table(spark, folder, "covid_daily"))
+
+
 def trip_duration_quantiles_approx_job(spark, folder):
     return trip_duration_quantiles_approx(legacy(spark, folder), rides(spark, folder))
 

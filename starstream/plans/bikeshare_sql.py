@@ -100,6 +100,23 @@ SELECT c.d AS date, coalesce(t.trips, 0) AS trips, c.positiveIncrease, c.deathIn
 FROM {COVID} c LEFT JOIN {DAILY} t ON t.d = c.d
 """
 
+RIDE_FACTOR_CORRELATIONS_SQL = f"""
+WITH days AS (
+  UNPIVOT (SELECT date, trips, tavg, tmax, tmin, awnd, wet::INT::DOUBLE AS wet FROM ({RIDES_VS_WEATHER_SQL}))
+  ON tavg, tmax, tmin, awnd, wet INTO NAME factor VALUE x
+  UNION ALL BY NAME
+  UNPIVOT (SELECT date, trips, positiveIncrease::DOUBLE AS positiveIncrease, deathIncrease::DOUBLE AS deathIncrease,
+                  hospitalizedCurrently::DOUBLE AS hospitalizedCurrently FROM ({RIDES_VS_COVID_SQL}))
+  ON positiveIncrease, deathIncrease, hospitalizedCurrently INTO NAME factor VALUE x),
+inside AS (
+  SELECT * FROM days WHERE date BETWEEN (SELECT min(d) FROM {DAILY} a) AND (SELECT max(d) FROM {DAILY} b))
+SELECT f.factor, count(x) AS days,
+       CASE WHEN count(DISTINCT x) > 1 AND count(DISTINCT trips) > 1 THEN corr(trips, x) END AS correlation
+FROM (SELECT unnest(['tavg', 'tmax', 'tmin', 'awnd', 'wet', 'positiveIncrease', 'deathIncrease',
+                     'hospitalizedCurrently']) AS factor) f
+LEFT JOIN inside i ON i.factor = f.factor GROUP BY f.factor
+"""
+
 RIDES_UNIQUE_CHECK_SQL = """
 SELECT 'rides' AS "table", 'unique_ride_id' AS "check", CAST(count(DISTINCT ride_id) AS VARCHAR) AS observed,
        CAST(count(*) AS VARCHAR) AS expected, count(DISTINCT ride_id) = count(*) AS passed

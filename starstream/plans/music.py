@@ -74,9 +74,14 @@ _USER_COLS = {"userId": "user_id", "firstName": "first_name", "lastName": "last_
               "gender": "gender", "level": "level"}
 
 
+def user_levels(events: DataFrame) -> DataFrame:
+    """One row per identified user and level seen in ``events``."""
+    return logged_in(events).select(*[F.col(s).alias(d) for s, d in _USER_COLS.items()]).distinct()
+
+
 def users_dim_distinct(log: DataFrame) -> DataFrame:
     """One row per user and level seen in plays."""
-    return logged_in(plays(log)).select(*[F.col(s).alias(d) for s, d in _USER_COLS.items()]).distinct()
+    return user_levels(plays(log))
 
 
 def users_dim_current(log: DataFrame) -> DataFrame:

@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starstream.functions.values import is_json_object
-from starstream.session import work_dir
 from starstream.sources.tables import read_table
 from starstream.streaming.changefeed import (birth_years, decode_change_feed, parse_scores,
                                              reject_reasons)
-from starstream.streaming.runner import (batch_folder_sink, read_snapshot, run_append, run_changelog,
-                                         run_fan_out)
+from starstream.streaming.runner import (batch_folder_sink, read_snapshot, resumable_dir, run_append,
+                                         run_changelog, run_fan_out)
 from starstream.streaming.topics import as_topic_records, read_captured
 
 JOIN_COLUMNS = ["customer", "score", "email", "birthYear"]
@@ -100,6 +99,19 @@ def latest_risk_view(state: DataFrame) -> DataFrame:
                     F.col("s.riskDate").alias("riskDate"), "scores"))
 
 
+def risk_by_birth_year(latest: DataFrame) -> DataFrame:
+    """Customers per year of birth with the mean, lowest and highest of their latest scores."""
+    return latest.groupBy("birthYear").agg(
+        F.count("*").alias("customers"), F.avg(F.col("score").cast("double")).alias("average_score"),
+        F.min("score").alias("lowest_score"), F.max("score").alias("highest_score"))
+
+
+def offer_views(scores: DataFrame, customers: DataFrame) -> None:
+    """Name the parsed feeds ``parsed_scores`` and ``registered_customers`` for SQL, batch or streaming."""
+    parse_scores(scores).createOrReplaceTempView("parsed_scores")
+    birth_years(decode_change_feed(customers)).createOrReplaceTempView("registered_customers")
+
+
 def feed_rejects(messages: DataFrame) -> DataFrame:
     """Change messages that give no usable customer, with the first failing reason."""
     return reject_reasons(messages).filter(F.col("reason").isNotNull()).select("partition", "offset", "reason")
@@ -171,27 +183,28 @@ def customer_birth_years_job(spark, folder):
 
 
 def risk_join_job(spark, folder):
-    return risk_join_stream(spark, folder, _run_dir(spark, "risk_join", folder))
+    return risk_join_stream(spark, folder, resumable_dir(spark, "risk_join", folder, ["profile_feed", "score_feed"]))
 
 
 def risk_join_bounded_job(spark, folder):
-    return risk_join_stream(spark, folder, _run_dir(spark, "risk_join_bounded", folder), within="24 hours")
+    out = resumable_dir(spark, "risk_join_bounded", folder, ["profile_feed", "score_feed"])
+    return risk_join_stream(spark, folder, out, within="24 hours")
 
 
 def risk_topic_counts_job(spark, folder):
-    return topic_counts_stream(spark, folder, _run_dir(spark, "risk_topic_counts", folder))
+    return topic_counts_stream(spark, folder, resumable_dir(spark, "risk_topic_counts", folder, ["profile_feed", "score_feed"]))
 
 
 def latest_customer_risk_job(spark, folder):
-    return latest_customer_risk_stream(spark, folder, _run_dir(spark, "latest_customer_risk", folder))
+    return latest_customer_risk_stream(
+        spark, folder, resumable_dir(spark, "latest_customer_risk", folder, ["profile_feed", "score_feed"]))
 
 
 def customer_feed_rejects_job(spark, folder):
-    return feed_rejects_stream(spark, folder, _run_dir(spark, "customer_feed_rejects", folder))
+    return feed_rejects_stream(spark, folder, resumable_dir(spark, "customer_feed_rejects", folder, ["profile_feed"]))
 
 
-def _run_dir(spark: SparkSession, job: str, folder: str) -> str:
-    """A fresh run folder under the job's work folder: each call replays the
-    topics from the earliest offset with its own checkpoint."""
-    import uuid
-    return f"{work_dir(spark, job, folder)}/run-{uuid.uuid4().hex[:12]}"
+def risk_by_birth_year_job(spark, folder):
+    offer_views(read_captured(spark, folder, "score_feed"), read_captured(spark, folder, "profile_feed"))
+    out = resumable_dir(spark, "risk_by_birth_year", folder, ["profile_feed", "score_feed"])
+    return risk_by_birth_year(latest_customer_risk_stream(spark, folder, out))

@@ -66,6 +66,12 @@ SELECT c.email, c.birthYear, struct_extract(s.m, 1) AS score, struct_extract(s.m
 FROM c JOIN s ON s.customer = c.email
 """
 
+RISK_BY_BIRTH_YEAR_SQL = f"""
+SELECT birthYear, count(*) AS customers, avg(score::DOUBLE) AS average_score, min(score) AS lowest_score,
+       max(score) AS highest_score
+FROM ({LATEST_CUSTOMER_RISK_SQL}) l GROUP BY birthYear
+"""
+
 CUSTOMER_FEED_REJECTS_SQL = f"""
 SELECT "partition", "offset", reason FROM (
   SELECT "partition", "offset",

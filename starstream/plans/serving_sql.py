@@ -51,6 +51,19 @@ UNION ALL SELECT 'user_session', count(DISTINCT (TRY_CAST(userId AS INTEGER), se
 UNION ALL SELECT 'song_user', count(DISTINCT (song, TRY_CAST(userId AS INTEGER))) FROM {CLEAN} c
 """
 
+WAREHOUSE_LOAD_REPORT_SQL = """
+SELECT 'staging_events' AS table_name, count(*) AS rows FROM listen_log
+UNION ALL SELECT 'staging_songs', count(*) FROM song_catalog
+UNION ALL SELECT 'songplays', count(*) FROM listen_log l JOIN song_catalog c
+  ON c.title = l.song AND c.artist_name = l.artist WHERE l.page = 'NextSong'
+UNION ALL SELECT 'users', count(*) FROM (
+  SELECT DISTINCT userId, firstName, lastName, gender, level FROM listen_log WHERE userId <> '')
+UNION ALL SELECT 'songs', count(*) FROM (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalog)
+UNION ALL SELECT 'artists', count(*) FROM (
+  SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude FROM song_catalog)
+UNION ALL SELECT 'time', count(*) FROM (SELECT DISTINCT ts FROM listen_log WHERE page = 'NextSong')
+"""
+
 CHECKED_STAR_SQL = """
 SELECT md5(CAST(p.sessionId AS VARCHAR) || strftime(epoch_ms((p.ts // 1000) * 1000), '%Y-%m-%d %H:%M:%S'))
          AS playid,

@@ -101,3 +101,34 @@ READ_TOPICS_BY_PATTERN_SQL = """
 SELECT topic, "partition", "offset", "key", value, "timestamp" FROM transit_topics
 WHERE regexp_full_match(topic, 'transit\\.station\\..*')
 """
+
+RIDERSHIP_WATCH_SQL = """
+WITH entries AS (
+  SELECT epoch_ms("key")::DATE AS date, hour(epoch_ms("key")) AS hour,
+         TRY_CAST(json_extract(value, '$.station_id') AS BIGINT) AS station_id, count(*) AS entries
+  FROM transit_topics WHERE topic = 'transit.station.turnstile' AND "key" IS NOT NULL GROUP BY ALL),
+expected AS (
+  SELECT d.date, c.hour, s.station_id, s.station_name,
+         round_even(CASE isodow(d.date) WHEN 6 THEN avg_saturday_rides WHEN 7 THEN avg_sunday_rides
+                    ELSE avg_weekday_rides END, 0) * c.ridership_ratio AS expected
+  FROM (SELECT DISTINCT date FROM entries) d, ridership_curve c, station_ridership s WHERE c.hour BETWEEN 0 AND 23)
+SELECT x.date, x.hour, x.station_id, x.station_name, coalesce(e.entries, 0) AS entries, x.expected,
+       coalesce(e.entries, 0) / nullif(x.expected, 0) AS ratio
+FROM expected x LEFT JOIN entries e ON e.date = x.date AND e.hour = x.hour AND e.station_id = x.station_id
+"""
+
+PLATFORM_HEADWAYS_SQL = """
+WITH a AS (
+  SELECT json_extract_string(value, '$.line') AS line,
+         TRY_CAST(json_extract(value, '$.station_id') AS BIGINT) AS station_id,
+         CASE WHEN json_extract_string(value, '$.direction') = 'a' THEN 'a' ELSE 'b' END AS direction,
+         json_extract_string(value, '$.train_status') AS status, "key" AS ms
+  FROM transit_topics WHERE topic = 'transit.station.arrivals'),
+w AS (
+  SELECT *, lag(ms) OVER (PARTITION BY line, station_id, direction ORDER BY ms) AS before
+  FROM a WHERE line IN ('red', 'blue', 'green') AND station_id IS NOT NULL)
+SELECT line, station_id, direction, count(*) AS arrivals, count(*) FILTER (WHERE status = 'on_time') AS on_time,
+       max(ms - before) / 1000 AS longest_gap,
+       make_timestamptz(arg_max(before, row(ms - before, -before)) * 1000) AS gap_start
+FROM w GROUP BY line, station_id, direction
+"""

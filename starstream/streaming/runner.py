@@ -17,11 +17,28 @@ trigger instead.
 
 from __future__ import annotations
 
+import hashlib
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starstream.session import work_dir
+from starstream.sources.tables import table_path
+
+
+def resumable_dir(spark: SparkSession, job: str, folder: str, tables: list[str]) -> str:
+    """Folder for the checkpoint and output of a stream over captured ``tables``.
+
+    It stays the same while a table only gains files, so a later call goes on
+    where the last one stopped.  Once a table's oldest file was replaced, as in
+    a new capture, the folder is a new one, and old and new output never mix.
+    """
+    oldest = [spark.read.format("binaryFile").load(table_path(folder, table))
+              .agg(F.min(F.struct("modificationTime", "path", "length")).cast("string")).first()[0]
+              for table in tables]
+    return f"{work_dir(spark, job, folder)}/{hashlib.sha1(repr(oldest).encode()).hexdigest()[:12]}"
+
 
 def _trigger(writer, available_now: bool, interval: str | None):
     if interval:
@@ -77,7 +94,8 @@ def read_snapshot(spark: SparkSession, path: str, key: list[str], schema=None) -
 
 
 def run_fan_out(stream: DataFrame, sinks: dict[str, Callable[[DataFrame, int], None]], checkpoint: str,
-                available_now: bool = True, interval: str | None = None, timeout_s: float | None = None):
+                available_now: bool = True, interval: str | None = None, timeout_s: float | None = None,
+                output_mode: str = "append"):
     """Send each micro-batch to several sinks, computing the batch only once.
 
     Each sink must be idempotent for a given batch id (for example, overwrite a
@@ -91,7 +109,7 @@ def run_fan_out(stream: DataFrame, sinks: dict[str, Callable[[DataFrame, int], N
         finally:
             batch.unpersist()
 
-    w = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(each)
+    w = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(each)
     q = _trigger(w, available_now, interval).start()
     if available_now:
         q.awaitTermination(timeout_s)

@@ -11,7 +11,8 @@ from collections import Counter
 import duckdb
 
 RAW = ["song_catalog", "listen_log", "trips_legacy", "rides", "covid_daily", "weather_daily",
-       "trip_months", "docks", "profile_feed", "score_feed", "stops", "transit_topics"]
+       "trip_months", "docks", "profile_feed", "score_feed", "stops", "transit_topics",
+       "station_ridership", "ridership_curve"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -76,3 +76,16 @@ def test_duration_quantiles_within_one_percent(spark, small):
             target = math.ceil(q * n)
             lo, hi = durs[max(0, target - 1 - slack)], durs[min(n - 1, target - 1 + slack)]
             assert lo <= got[sid][col] <= hi, (sid, col)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_factor_correlations(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert assert_same(bs.ride_factor_correlations_job(spark, folder), folder, sql.RIDE_FACTOR_CORRELATIONS_SQL) == 8
+
+
+def test_factors_are_listed_without_trips(spark, tiny):
+    none = [table.limit(0) for table in (bs.legacy(spark, tiny), bs.rides(spark, tiny))]
+    days = [bs.read_table(spark, tiny, name) for name in ("weather_daily", "covid_daily")]
+    rows = bs.ride_factor_correlations(*none, *days).collect()
+    assert len(rows) == 8 and {(row.days, row.correlation) for row in rows} == {(0, None)}

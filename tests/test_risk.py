@@ -16,6 +16,7 @@ CASES = [
     (risk.risk_join_bounded_job, sql.RISK_JOIN_BOUNDED_SQL),
     (risk.risk_topic_counts_job, sql.RISK_TOPIC_COUNTS_SQL),
     (risk.latest_customer_risk_job, sql.LATEST_CUSTOMER_RISK_SQL),
+    (risk.risk_by_birth_year_job, sql.RISK_BY_BIRTH_YEAR_SQL),
     (risk.customer_feed_rejects_job, sql.CUSTOMER_FEED_REJECTS_SQL),
 ]
 
@@ -33,6 +34,16 @@ def test_join_restart_adds_nothing(spark, tiny, scratch):
     assert first == again > 0
 
 
+def test_streamed_views_answer_sql(spark, tiny, scratch):
+    from starstream.streaming.runner import run_append
+    risk.offer_views(read_captured(spark, tiny, "score_feed"), read_captured(spark, tiny, "profile_feed"))
+    high = spark.sql("SELECT customer, score FROM parsed_scores WHERE score > 5")
+    assert high.isStreaming
+    run_append(high, scratch + "/high", scratch + "/ck")
+    expected = risk.risk_scores_job(spark, tiny).where("score > 5").count()
+    assert spark.read.parquet(scratch + "/high").count() == expected > 0
+
+
 def test_topic_pattern_is_anchored(spark, tiny, scratch):
     from starstream.streaming.runner import run_append
     stream = read_captured(spark, tiny, "transit_topics", pattern=r"transit\.station\..*")

@@ -15,6 +15,7 @@ CASES = [
     (serving.song_listeners_job, sql.SONG_LISTENERS_SQL),
     (serving.serving_load_job, sql.SERVING_LOAD_SQL),
     (warehouse.checked_star_job, sql.CHECKED_STAR_SQL),
+    (warehouse.warehouse_load_report_job, sql.WAREHOUSE_LOAD_REPORT_SQL),
 ]
 
 

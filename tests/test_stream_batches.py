@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
 
 from starstream.plans import risk, risk_sql, transit
+from starstream.streaming.runner import resumable_dir
 from tests.oracle import assert_same, normalise
 
 
@@ -40,3 +42,33 @@ def test_status_board_over_many_batches(spark, tiny, split_tables, scratch):
     assert normalise(map(tuple, streamed.select(*batch.columns).collect())) == \
         normalise(map(tuple, batch.collect()))
     assert spark.read.parquet(scratch + "/counts").select("batch_id").distinct().count() >= 2
+
+
+def test_stream_folder_follows_its_capture(spark, scratch):
+    """New files are added to what was counted before; a new capture starts afresh."""
+    columns = "topic string, partition int, offset long, timestamp timestamp, key long, value string"
+    captured = scratch + "/transit_topics.parquet"
+
+    def send(offsets: range, mode: str) -> None:
+        # Made-up turnstile messages.
+        value = '{"station_id": 7, "station_name": "Elm", "line": "red"}'
+        rows = [(transit.TURNSTILES, 0, offset, None, 1000 * offset, value) for offset in offsets]
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode(mode).parquet(captured)
+
+    def batches() -> list:
+        folder = resumable_dir(spark, "turnstile_running_count", scratch, ["transit_topics"])
+        counts = spark.read.parquet(folder + "/counts").orderBy("batch_id").collect()
+        sent = spark.read.parquet(folder + "/topic").orderBy("batch_id").collect()
+        assert [json.loads(row.value)["COUNT"] for row in sent] == [row["count"] for row in counts]
+        return [row["count"] for row in counts]
+
+    def total() -> list:
+        return [tuple(row) for row in transit.turnstile_running_count_job(spark, scratch).collect()]
+
+    send(range(3), "append")
+    assert total() == [("red", 7, 3)]
+    assert total() == [("red", 7, 3)] and batches() == [3]
+    send(range(3, 5), "append")
+    assert total() == [("red", 7, 5)] and batches() == [3, 5]
+    send(range(2), "overwrite")
+    assert total() == [("red", 7, 2)] and batches() == [2]
