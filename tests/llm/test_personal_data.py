@@ -62,3 +62,20 @@ def test_overlapping_spans_are_replaced_once(spark):
     docs = spark.createDataFrame([(1, "0123456789")], "doc_id long, text string")
     spans = spark.createDataFrame([(1, "card", 2, 6), (1, "phone", 4, 8), (1, "ip", 3, 5)], "id long, kind string, start int, end int")
     assert redact(docs, spans).first().text == "01[CARD]89"
+
+
+def test_common_unusual_forms_are_found(spark):
+    forms = {"email": ["jo at example dot com", "jo.doe (at) mail.example.com", "ann[at]example[dot]org"],
+             "phone": ["555-123-4567", "(555) 010-0199", "030/12345678"],
+             "card": ["4111 1111 1111 1112", "4111111111111112", "5500.0055.5555.5559"], "ip": ["10 . 1 . 2 . 3"]}
+    other = ["2024-01-05 12:30", "order 12345678901", "sum 1.234.567.890", "they met at noon. Then", "read at docs.example.org"]
+    wanted = [(kind, form) for kind, those in forms.items() for form in those]
+    texts = [f"so we took {form} with us" for _, form in wanted] + [f"so we took {text} with us" for text in other]
+    for copies, extra in ((1, []), (40, ["ask +1 (555) 010-0199 or jo@example.com"])):  # no base spans, then few
+        rows = list(enumerate(texts * copies + extra))
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        found = {(r.id, r.kind, dict(rows)[r.id][r.start:r.end]) for r in personal_data(docs).where("not base").collect()}
+        missed = [(i, *wanted[i % len(texts)]) for i, _ in rows[:len(texts) * copies] if i % len(texts) < len(wanted)
+                  and (i, *wanted[i % len(texts)]) not in found]
+        assert not missed
+        assert not [span for span in found if span[0] % len(texts) >= len(wanted)]
