@@ -14,16 +14,18 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starstream.llm.texts import map_texts, read_table
+from starstream.llm.texts import map_texts, read_table, to_arrow
 from starstream.session import cut_lineage
 
 KINDS = ("email", "ip", "card", "phone")
@@ -45,7 +47,10 @@ SPELLED_HOST = re.compile(
     # A full stop, a space and a capital letter end a sentence.
     r" ?[a-z0-9-]{1,63}(?:(?: ?(?:\(dot\)|\[dot\]|\{dot\}) ?| dot | ?\.(?: (?-i:(?![A-Z])))?)[a-z0-9-]{1,63}){1,4}",
     re.IGNORECASE)
-LOOSE_NUMBER = re.compile(r"[0-9(+][0-9 ().:/-]{6,40}[0-9]")
+DIGITS = re.compile("[0-9]+")
+# What may stand between the digits of one number, and what doesn't part two numbers.
+LINK = re.compile(r"[ ().:/-]+")
+TIGHT = (".", "-", ":")
 CONTEXT_WORDS = {
     "email": ("mail", "contact", "write"), "ip": ("ip", "host", "server", "address"),
     "card": ("card", "visa", "credit", "payment"), "phone": ("phone", "call", "tel", "mobile", "fax")}
@@ -54,7 +59,8 @@ SPELLED_OUT = re.compile(r"[(\[{](?:at|dot)[)\]}]| dot ", re.IGNORECASE)
 DATE_OR_TIME = re.compile(
     r"(?<![0-9])(?:[12][0-9]{3}([-./])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-./])[0-9]{1,2}\2[12][0-9]{3}"
     r"|[0-9]{1,2}:[0-9]{2})(?![0-9])")
-AMOUNT = re.compile(r"[0-9]+\.[0-9]+|[0-9]{1,2}(?:[ .][0-9]{3}){2,}")
+DECIMAL = re.compile(r"[0-9]+\.[0-9]+")
+THOUSANDS = re.compile(r"(?<![0-9])(?<![0-9][ .])[0-9]{1,2}(?:[ .][0-9]{3}){2,}(?![ .]?[0-9])")
 # First digits that card issuers use.
 ISSUER = re.compile(r"4|5[1-5]|2(?:2[2-9]|[3-6]|7[01])|3[04-9]|6[0245]")
 # Made-up texts with personal data and with what resembles it; # stands for any digit, ? for a card's check digit.
@@ -103,6 +109,25 @@ def base_spans(text: str) -> Iterator[tuple[str, int, int]]:
             yield "phone", *match.span()
 
 
+def number_runs(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of whole digit groups that may be one number, in all ways to part a list of numbers."""
+    groups = [match.span() for match in DIGITS.finditer(text)]
+    gaps = ["", *(text[end:min(start, end + 42)] for (_, end), (start, _) in zip(groups, groups[1:])), ""]
+    for first, (start, _) in enumerate(groups):
+        if gaps[first] in TIGHT:
+            continue
+        for mark in "(+":
+            start -= text[start - 1:start] == mark
+        digits = 0
+        for last in range(first, len(groups)):
+            begin, end = groups[last]
+            digits += end - begin
+            if digits > 19 or end - start > 42 or last > first and not LINK.fullmatch(gaps[last]):
+                break
+            if digits >= 4 and end - start >= 8 and gaps[last + 1] not in TIGHT:
+                yield start, end
+
+
 def loose_spans(text: str) -> Iterator[tuple[str, int, int]]:
     """Spans that might be personal data; kinds may overlap."""
     for mark in SPELLED_AT:
@@ -113,14 +138,20 @@ def loose_spans(text: str) -> Iterator[tuple[str, int, int]]:
             if start < name_end and host:
                 yield "email", start, host.end()
             at = text.find(mark, at + 1)
-    for match in LOOSE_NUMBER.finditer(text):
-        digits = sum(map(str.isdigit, match[0]))
+    for start, end in number_runs(text):
+        digits = sum(map(str.isdigit, text[start:end]))
         if 13 <= digits <= 19:
-            yield "card", *match.span()
+            yield "card", start, end
         if 9 <= digits <= 15:
-            yield "phone", *match.span()
-        if match[0].count(".") == 3:
-            yield "ip", *match.span()
+            yield "phone", start, end
+        if text.count(".", start, end) == 3:
+            yield "ip", start, end
+
+
+def touches(pattern: re.Pattern, text: str, start: int, end: int) -> bool:
+    """Whether a match of ``pattern`` shares characters with a span."""
+    return any(match.start() < end and match.end() > start
+               for match in pattern.finditer(text, max(0, start - CONTEXT), end + CONTEXT))
 
 
 def mentioned(text: str, kind: str, start: int) -> bool:
@@ -135,13 +166,13 @@ def ruled_out(text: str, kind: str, start: int, end: int) -> bool:
     if kind == "email":  # the end of a sentence, or a place on the web
         return not SPELLED_OUT.search(span) and (". " in span or not named and span.partition(" ")[0].isalpha())
     groups = re.findall("[0-9]+", span)
-    if text[max(0, start - 1):start].isalnum() or text[end:end + 1].isalnum() or DATE_OR_TIME.search(span):
+    if text[max(0, start - 1):start].isalnum() or text[end:end + 1].isalnum() or touches(DATE_OR_TIME, text, start, end):
         return True
     if kind == "ip":
         return len(groups) != 4 or any(int(group) > 255 for group in groups)
     if kind == "card":
         return not named and len(groups) == 1 and not ISSUER.match(span)
-    return bool(AMOUNT.fullmatch(span)) or not named and len(groups) == 1
+    return bool(DECIMAL.fullmatch(span)) or touches(THOUSANDS, text, start, end) or not named and len(groups) == 1
 
 
 def rewritten(kind: str, span: str) -> Iterator[str]:
@@ -180,8 +211,8 @@ def features(text: str, kind: str, start: int, end: int) -> list[float]:
     return [*(float(kind == k) for k in KINDS), float(sum(groups)), float(len(groups)), float(max(groups)),
             float(min(groups)), float(groups[0]), float(groups[-1]), *(float(span.count(mark)) for mark in " -./:"),
             float(". " in span), float(span.count("(") == span.count(")")), float(bool(SPELLED_OUT.search(span))),
-            float(span.partition(" ")[0].isalpha()), float(bool(DATE_OR_TIME.search(span))),
-            float(bool(AMOUNT.fullmatch(span))), float(bool(ISSUER.match(span))),
+            float(span.partition(" ")[0].isalpha()), float(touches(DATE_OR_TIME, text, start, end)),
+            float(bool(DECIMAL.fullmatch(span)) or touches(THOUSANDS, text, start, end)), float(bool(ISSUER.match(span))),
             float(before.isalnum() or after.isalnum()), float(mentioned(text, kind, start))]
 
 
@@ -294,6 +325,37 @@ def score() -> Column:
     return F.floor(vector_to_array("probability")[1] * SCORE_STEPS) / SCORE_STEPS
 
 
+def best_apart(spans: list[dict]) -> list[dict]:
+    """Those of ``spans``, sorted by end, that don't overlap and have the most characters, weighted by score."""
+    ends, best, before = [span["end"] for span in spans], [0.0], []
+    for number, span in enumerate(spans):
+        before.append(bisect_right(ends, span["start"], 0, number))
+        best.append(max(best[-1], best[before[-1]] + span["score"] * (span["end"] - span["start"])))
+    chosen, number = [], len(spans)
+    while number:
+        if best[number] == best[number - 1]:
+            number -= 1
+        else:
+            chosen.append(spans[number - 1])
+            number = before[number - 1]
+    return chosen[::-1]
+
+
+def apart(spans: DataFrame) -> DataFrame:
+    """The best loose spans of each text that don't overlap."""
+    schema = "id long, kind string, start int, end int, base boolean"
+    target = to_arrow(spans.sparkSession, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [{"id": row["id"], "base": False} | span for row in batch.to_pylist() for span in best_apart(row["spans"])]
+            yield pa.RecordBatch.from_arrays([pa.array([row[field.name] for row in rows], field.type) for field in target],
+                                             schema=target)
+
+    return (spans.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("end", "start", "kind", "score"))).alias("spans"))
+            .mapInArrow(run, schema))
+
+
 def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Spans of personal data, one row each: ``id``, ``kind``, ``start``, ``end``, ``base``.
 
@@ -308,8 +370,8 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     model, thresholds = train(found)
     threshold = F.element_at(F.create_map(*[F.lit(x) for pair in thresholds.items() for x in pair]), F.col("kind"))
     added = (model.transform(loose.withColumn("features", array_to_vector("features")))
-             .where(score() >= threshold).select("id", "kind", "start", "end", "base"))
-    return base.unionByName(added)
+             .withColumn("score", score()).where(F.col("score") >= threshold))
+    return base.unionByName(apart(added))
 
 
 def _listed(spans: Column) -> Column:

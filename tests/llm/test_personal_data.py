@@ -79,3 +79,13 @@ def test_common_unusual_forms_are_found(spark):
                   and (i, *wanted[i % len(texts)]) not in found]
         assert not missed
         assert not [span for span in found if span[0] % len(texts) >= len(wanted)]
+
+
+def test_numbers_side_by_side_are_parted(spark):
+    texts = {1: ("555-123-4567 555-765-4321", ["555-123-4567", "555-765-4321"]),
+             2: ("4111 1111 1111 1112 5500 0055 5555 5558", ["4111 1111 1111 1112", "5500 0055 5555 5558"]),
+             3: ("10.1.2.3 555-123-4567", ["555-123-4567"]), 4: ("sum 12 345 678 901 on 2024-01-05 12:30:45", [])}
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in texts.items()], "doc_id long, text string")
+    found = personal_data(docs).where("not base").orderBy("id", "start").collect()
+    assert {i: [text[r.start:r.end] for r in found if r.id == i] for i, (text, _) in texts.items()} == \
+        {i: wanted for i, (_, wanted) in texts.items()}
