@@ -12,7 +12,7 @@ import duckdb
 
 RAW = ["song_catalog", "listen_log", "trips_legacy", "rides", "covid_daily", "weather_daily",
        "trip_months", "docks", "profile_feed", "score_feed", "stops", "transit_topics",
-       "station_ridership", "ridership_curve"]
+       "station_ridership", "ridership_curve", "documents"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
