@@ -8,14 +8,14 @@ hash of what it stands for, so all tasks agree on it without exchanging a
 dictionary.  Which symbols are joined depends on their direct neighbours alone,
 so only a few symbols at each end of a passage depend on what surrounds it.
 
-1. Each window of 50 words is filed under the smallest of its symbols from the
-   highest round that left some which depend on the window alone.  Equal windows
-   are filed alike, and neighbouring windows mostly share their symbol and make
-   up one row.
-2. Symbols that only one document has can't lie in a repeat.  Rows of the others
-   that are equal throughout repeat the row of the smallest id.
-3. Where a symbol stands in different surroundings, the windows of these rows are
-   compared one by one, as hashes under their symbol.
+1. Each window of 50 words picks the smallest of its symbols from the highest
+   round that left some which depend on the window alone.  It is filed under that
+   symbol and the words on its longer side, up to half of the rest of a window.
+   Equal windows are filed alike, and neighbouring windows mostly pick the same
+   symbol and make up one row.
+2. What is filed under a key that only one document has can't repeat.  Rows of the
+   other keys that are equal throughout repeat the row of the smallest id.
+3. Where rows of one key differ, their windows are compared one by one.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from starstream.llm.texts import map_texts, read_table, stored, to_arrow
 
 WINDOW = 50
-# Rounds that name runs and pairs; after them a symbol stands for five to six words on average.
-ROUNDS = ("runs", "pairs", "pairs", "pairs", "pairs", "runs", "pairs", "pairs")
+# Rounds that name runs and pairs; after them a symbol stands for three words on average.
+ROUNDS = ("runs", "pairs", "pairs", "runs", "pairs", "pairs")
 # Words handled at once: short texts are joined, long ones are cut into overlapping parts.
 PART_WORDS = 100_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -76,27 +76,28 @@ def name_pairs(symbols: np.ndarray, leads: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def least_in_ranges(values: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """The smallest value of each range; no range is empty."""
-    size = end - first
-    level = np.frexp(size.astype(np.float64))[1] - 1
-    least, reach = np.zeros(len(first), np.uint64), 1
+    """The place of the smallest value in each range, the first one of equals; no range is empty."""
+    level = np.frexp((end - first).astype(np.float64))[1] - 1
+    smaller = lambda a, b: np.where(values[b] < values[a], b, a)
+    least, places, reach = np.zeros(len(first), np.int64), np.arange(len(values)), 1
     for step in range(int(level.max(initial=-1)) + 1):
         if step:
-            values, reach = np.minimum(values[:len(values) - reach], values[reach:]), 2 * reach
+            places, reach = smaller(places[:len(places) - reach], places[reach:]), 2 * reach
         here = np.flatnonzero(level == step)
-        least[here] = np.minimum(values[first[here]], values[end[here] - reach])
+        least[here] = smaller(places[first[here]], places[end[here] - reach])
     return least
 
 
-def window_symbols(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The symbol that each window of ``WINDOW`` words from ``starts`` is filed under.
+def window_symbols(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end, as places in ``words``, of the symbol that each window of ``WINDOW`` words picks.
 
     For every window the range of symbols is followed that would be the same in
     any surroundings; each round may cost it a symbol at either end.
     """
-    symbols, alive = words, np.arange(len(starts))
+    symbols, edges, alive = words, np.arange(len(words) + 1), np.arange(len(starts))
     first, end = starts, starts + WINDOW
-    chosen = least_in_ranges(symbols, first, end)
+    begin = least_in_ranges(symbols, first, end)
+    finish = begin + 1
     for number, kind in enumerate(ROUNDS):
         if kind == "runs":
             symbols, place = name_runs(symbols)
@@ -107,10 +108,25 @@ def window_symbols(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
             first, last = first + ~leads[first], end - 1 - leads[end - 1]
             known = first <= last
             first, end, alive = place[first[known]], place[last[known]] + 1, alive[known]
+        edges = np.append(edges[:-1][np.diff(place, prepend=-1) > 0], edges[-1])
         known = first < end
         first, end, alive = first[known], end[known], alive[known]
-        chosen[alive] = least_in_ranges(symbols, first, end)
-    return chosen
+        picked = least_in_ranges(symbols, first, end)
+        begin[alive], finish[alive] = edges[picked], edges[picked + 1]
+    return begin, finish
+
+
+def filing_ranges(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of the words that each window is filed under: its symbol and those on its longer side."""
+    begin, finish = window_symbols(words, starts)
+    beside = (WINDOW - (finish - begin)) // 2
+    before = begin - starts >= beside
+    return np.where(before, begin - beside, begin), np.where(before, finish, finish + beside)
+
+
+def slice_hashes(words: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    data = words.tobytes()
+    return np.array([xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip((8 * begin).tolist(), (8 * end).tolist())], np.uint64)
 
 
 def parts(texts: list[bytes], part_words: int) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]]:
@@ -134,22 +150,25 @@ def parts(texts: list[bytes], part_words: int) -> Iterator[tuple[list[bytes], np
 
 
 def filed_windows(texts: DataFrame) -> DataFrame:
-    """Rows of neighbouring windows with one symbol: ``id``, ``start``, ``windows``, ``symbol``, and ``whole``,
+    """Rows of neighbouring windows with one key: ``id``, ``start``, ``windows``, ``key``, and ``whole``,
     a hash of all their words."""
     def compute(ids: list, contents: list[bytes]) -> Iterator[dict]:
         names, ids = WordNames(), np.array(ids, np.int64)
         for words, number, offset, start in parts(contents, PART_WORDS):
             words = names.of(words)
-            symbol = window_symbols(words, start)
-            rows = np.flatnonzero(np.append(True, (symbol[1:] != symbol[:-1]) | (np.diff(start) != 1)))
+            begin, end = filing_ranges(words, start)
+            apart = np.diff(start, prepend=-2) != 1
+            rows = np.flatnonzero(apart | (np.diff(begin, prepend=-1) != 0) | (np.diff(end, prepend=-1) != 0))
+            key = slice_hashes(words, begin[rows], end[rows])
+            # In a run of one word every window has a range of its own, with the same words.
+            new = apart[rows] | np.append(True, key[1:] != key[:-1])
+            rows, key = rows[new], key[new]
             windows = np.diff(rows, append=len(start))
-            begin = start[rows]
-            data, ends = words.tobytes(), begin + windows + WINDOW - 1
-            whole = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip((8 * begin).tolist(), (8 * ends).tolist())]
+            whole = slice_hashes(words, start[rows], start[rows] + windows + WINDOW - 1)
             yield {"id": ids[number[rows]], "start": offset[rows].astype(np.int32), "windows": windows.astype(np.int32),
-                   "symbol": symbol[rows].view(np.int64), "whole": np.array(whole, np.uint64).view(np.int64)}
+                   "key": key.view(np.int64), "whole": whole.view(np.int64)}
 
-    return map_texts(texts, "id", "text", "id long, start int, windows int, symbol long, whole long", compute)
+    return map_texts(texts, "id", "text", "id long, start int, windows int, key long, whole long", compute)
 
 
 def window_hashes(words: np.ndarray) -> np.ndarray:
@@ -163,22 +182,22 @@ def window_hashes(words: np.ndarray) -> np.ndarray:
 
 
 def single_windows(texts: DataFrame, rows: DataFrame) -> DataFrame:
-    """One row per window of ``rows``: ``id``, ``start``, ``symbol`` and ``hash``."""
-    columns = "id long, start int, symbol long, hash long"
+    """One row per window of ``rows``: ``id``, ``start``, ``key`` and ``hash``."""
+    columns = "id long, start int, key long, hash long"
     schema = to_arrow(texts.sparkSession, columns)
-    wanted = rows.groupBy("id").agg(F.collect_list(F.struct("start", "windows", "symbol")).alias("rows"))
+    wanted = rows.groupBy("id").agg(F.collect_list(F.struct("start", "windows", "key")).alias("rows"))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = WordNames()
         for batch in batches:
             found, size = [], 0
             for number, text in enumerate(batch.column("text")):
-                start, windows, symbol = (batch.column("rows")[number].values.field(name).to_numpy()
-                                          for name in ("start", "windows", "symbol"))
+                start, windows, key = (batch.column("rows")[number].values.field(name).to_numpy()
+                                          for name in ("start", "windows", "key"))
                 place = np.arange(windows.sum()) + np.repeat(start - (np.cumsum(windows) - windows), windows)
                 hashes = window_hashes(names.of(text.as_py().split()))
                 found.append((np.full(len(place), batch.column("id")[number].as_py()), place.astype(np.int32),
-                              np.repeat(symbol, windows), hashes[place].view(np.int64)))
+                              np.repeat(key, windows), hashes[place].view(np.int64)))
                 size += len(place)
                 if size >= PART_WORDS or number == len(batch) - 1:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], schema=schema)
@@ -191,17 +210,17 @@ def single_windows(texts: DataFrame, rows: DataFrame) -> DataFrame:
 def repeated_words(texts: DataFrame) -> DataFrame:
     """``id``, ``start``, ``end`` of word spans made of windows that a smaller id has too; spans may overlap."""
     rows = stored(filed_windows(texts))
-    different = stored(rows.groupBy("symbol", "whole").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")))
-    shared = different.groupBy("symbol").agg(F.count("*").alias("wholes"), F.min("first_id").alias("a"),
-                                             F.max("last_id").alias("b")).where("a < b").select("symbol", "wholes")
-    rows = stored(rows.join(different.join(shared, "symbol").where("wholes > 1 or first_id < last_id").select(
-        "symbol", "whole", "first_id", "wholes"), ["symbol", "whole"]))
+    shared = rows.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("key")
+    rows = stored(rows.join(shared, "key"))
+    different = rows.groupBy("key", "whole").agg(F.min("id").alias("first_id"))
+    wholes = different.groupBy("key").agg(F.count("*").alias("wholes"))
+    rows = stored(rows.join(different.join(wholes, "key"), ["key", "whole"]))
     equal = rows.where("id > first_id").select(
         "id", "start", (F.col("start") + F.col("windows") + WINDOW - 1).alias("end"))
     windows = stored(single_windows(texts, rows.where("id = first_id and wholes > 1")))
-    first = (windows.groupBy("symbol", "hash").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    first = (windows.groupBy("key", "hash").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
              .where("first_id < last_id").drop("last_id"))
-    return equal.unionByName(windows.join(first, ["symbol", "hash"]).where("id > first_id")
+    return equal.unionByName(windows.join(first, ["key", "hash"]).where("id > first_id")
                              .select("id", "start", (F.col("start") + WINDOW).alias("end")))
 
 

@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 import starstream.llm.recompression as module
-from starstream.llm.recompression import WINDOW, remove_repeated_passages, window_symbols
+from starstream.llm.recompression import WINDOW, filing_ranges, remove_repeated_passages
 
 
 def plain(texts):
@@ -59,7 +59,9 @@ def test_windows_are_filed_alike_in_any_surroundings():
             window = pick.integers(1, letters + 1, WINDOW).astype(np.uint64)
             around = [pick.integers(1, letters + 1, pick.integers(0, 40)).astype(np.uint64) for _ in range(4)]
             first, second = (np.concatenate((a, window, b)) for a, b in (around[:2], around[2:]))
-            assert (window_symbols(first, np.array([len(around[0])])) == window_symbols(second, np.array([len(around[2])]))).all()
+            begin, end = filing_ranges(first, np.array([len(around[0])]))
+            again, _ = filing_ranges(second, np.array([len(around[2])]))
+            assert begin - len(around[0]) == again - len(around[2]) and WINDOW // 2 <= end - begin <= WINDOW
 
 
 def test_empty_table(spark):
