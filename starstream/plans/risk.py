@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starstream.functions.values import is_json_object
-from starstream.sources.tables import read_table
+from starstream.sources.tables import folder_exists, read_table
 from starstream.streaming.changefeed import (birth_years, decode_change_feed, parse_scores,
                                              reject_reasons)
 from starstream.streaming.runner import (batch_folder_sink, read_snapshot, resumable_dir, run_append,
@@ -135,8 +135,7 @@ def risk_join_stream(spark: SparkSession, folder: str, out: str, within: str | N
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    from starstream.sources.tables import _is_dir
-    if _is_dir(spark, path):
+    if folder_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 

@@ -7,10 +7,12 @@ depends on file order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starstream.functions.values import is_json_object
+
 
 def scan_json(spark: SparkSession, path: str, schema: T.StructType,
               source_col: str | None = "source_file", multi_line: bool = False) -> DataFrame:
@@ -65,15 +67,49 @@ def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
 
 
-def stage_json_auto(spark: SparkSession, path: str, spec: T.StructType) -> DataFrame:
-    """Stage JSON by matching keys to the spec's columns by name (any case).
+def text_lines(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
+    """Lines of all files below ``root``, or of some of them: ``source_file``, relative to ``root``, and ``raw_line``."""
+    reader = spark.read.option("recursiveFileLookup", True)
+    # This column holds addresses, in which other characters than letters and digits may be encoded.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return reader.text(root if paths is None else paths).select(
+        relative_path(path, root).alias("source_file"), F.col("value").alias("raw_line"))
+
+
+def relative_path(path: Column, root: str) -> Column:
+    """The part of a file's path below ``root``, which may be given with or without a scheme."""
+    folder = root.rstrip("/").split(":")[-1].lstrip("/") + "/"
+    return F.substring(path, F.locate(folder, path) + len(folder), F.lit(1 << 30))
 
-    Keys are read as text and converted with ``try_cast``, so a value that does
-    not fit its column becomes null instead of failing the load.
+
+def stage_json_auto(lines: DataFrame, spec: T.StructType, strict: bool = False) -> DataFrame:
+    """Stage JSON lines by matching their keys to the columns of ``spec``, in any case.
+
+    ``lines`` has a column ``raw_line``; its other columns are kept.  Every line
+    gives one row with the typed columns and ``reason``, ``column_name`` and
+    ``value``.  A line that is not one complete JSON object gets the reason
+    ``not_json``.  A value that doesn't fit its column becomes null, or with
+    ``strict`` gives the line the reason ``bad_value`` with the first such column.
+    ``raw_line`` is kept for rejected lines only.
     """
-    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in spec.fields])
-    raw = spark.read.schema(as_text).option("mode", "PERMISSIVE").json(path)
-    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in spec.fields])
+    fields = F.when(is_json_object("raw_line"), F.from_json("raw_line", "map<string,string>"))
+    parsed = lines.withColumn("_fields", fields)
+
+    def text_of(name: str) -> Column:
+        same_name = F.filter(F.map_entries("_fields"), lambda entry: F.lower(entry["key"]) == name.lower())
+        return F.coalesce(F.try_element_at("_fields", F.lit(name)), F.get(same_name, 0)["value"])
+
+    parsed = parsed.select("*", F.struct(*[text_of(f.name).alias(f.name) for f in spec.fields]).alias("_texts"))
+    texts = {f.name: F.col("_texts")[f.name] for f in spec.fields}
+    typed = {f.name: texts[f.name].try_cast(f.dataType) for f in spec.fields}
+    problem = F.when(F.col("_fields").isNull(), F.struct(
+        F.lit("not_json").alias("reason"), F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("string").alias("value")))
+    for name in typed if strict else []:
+        problem = problem.when(texts[name].isNotNull() & typed[name].isNull(), F.struct(
+            F.lit("bad_value").alias("reason"), F.lit(name).alias("column_name"), texts[name].alias("value")))
+    kept = [c for c in lines.columns if c != "raw_line" and c not in typed]
+    return parsed.select(*kept, *[value.alias(name) for name, value in typed.items()], "raw_line", problem.alias("_problem")).select(
+        *kept, *typed, F.when(F.col("_problem").isNotNull(), F.col("raw_line")).alias("raw_line"), "_problem.*")
 
 
 def stage_json_paths(spark: SparkSession, path: str, mapping: dict[str, str],
@@ -105,32 +141,39 @@ def load_period(spark: SparkSession, template: str, year: int, month: int,
 
 def load_rejects(spark: SparkSession, path: str, spec: T.StructType,
                  max_length: dict[str, int] | None = None) -> DataFrame:
-    """Lines a typed CSV load would reject: raw line, column, value and reason.
+    """What a typed CSV load would reject: file, raw line, column, value and reason, one row per problem.
 
-    The file is read as text columns plus the corrupt-record column; each column
-    is then tried against its declared type and length.
+    Each line is one record, and lines that repeat the column names are headers.
+    Reasons are ``malformed`` (another number of values), ``bad_type`` and ``too_long``.
+    """
+    names = [f.name for f in spec.fields]
+    texts = ", ".join(f"`{name}` string" for name in [*names, "_surplus"])
+    lines = text_lines(spark, path).where((F.trim("raw_line") != "") & (F.lower("raw_line") != ",".join(names).lower()))
+    # A marker behind the line is the last value if, and only if, the line has as many values as columns.
+    record = F.from_csv(F.concat("raw_line", F.lit(",end")), texts, {"quote": '"', "escape": '"'})
+    whole = F.col("_record._surplus") == "end"
+    problem = lambda name, value, reason: F.struct(F.lit(name).cast("string").alias("column_name"), value.alias("value"),
+                                                   F.lit(reason).alias("reason"))
+    problems = [F.when(F.coalesce(~whole, F.lit(True)), problem(None, F.lit(None).cast("string"), "malformed"))]
+    for field in spec.fields:
+        value = F.col("_record")[field.name]
+        problems.append(F.when(whole & value.isNotNull() & value.try_cast(field.dataType).isNull(),
+                               problem(field.name, value, "bad_type")))
+        if max_length and field.name in max_length:
+            problems.append(F.when(whole & (F.length(value) > max_length[field.name]), problem(field.name, value, "too_long")))
+    return (lines.withColumn("_record", record)
+            .select("source_file", "raw_line", F.explode(F.array_compact(F.array(*problems))).alias("_problem"))
+            .select("source_file", "raw_line", "_problem.*"))
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below ``root``: full ``path``, ``source_file`` relative to it, ``length`` and ``modified`` time.
+
+    The binary-file reader is asked for names and sizes only, so no content is read.
     """
-    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in spec.fields]
-                           + [T.StructField("_corrupt", T.StringType())])
-    raw = (spark.read.schema(as_text).option("header", True)
-           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt")
-           .csv(path).withColumn("_line", F.col("_metadata.file_name")))
-    problems = []
-    for f in spec.fields:
-        c = F.col(f.name)
-        problems.append(F.when(c.isNotNull() & c.try_cast(f.dataType).isNull(),
-                               F.struct(F.lit(f.name).alias("column_name"), c.alias("value"),
-                                        F.lit("bad_type").alias("reason"))))
-        if max_length and f.name in max_length:
-            problems.append(F.when(F.length(c) > max_length[f.name],
-                                   F.struct(F.lit(f.name).alias("column_name"), c.alias("value"),
-                                            F.lit("too_long").alias("reason"))))
-    problems.append(F.when(F.col("_corrupt").isNotNull(),
-                           F.struct(F.lit(None).cast("string").alias("column_name"),
-                                    F.col("_corrupt").alias("value"),
-                                    F.lit("malformed").alias("reason"))))
-    return (raw.select("_line", F.explode(F.filter(F.array(*problems), lambda p: p.isNotNull())).alias("p"))
-            .select(F.col("_line").alias("file_name"), "p.*"))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    return files.select("path", relative_path(F.col("path"), root).alias("source_file"), "length",
+                        F.col("modificationTime").alias("modified"))
 
 
 def file_inventory(spark: SparkSession, root: str, depth: int = 1) -> DataFrame:
