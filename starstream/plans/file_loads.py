@@ -6,10 +6,15 @@
 * The song catalog is loaded whole.  Any value that doesn't fit its column
   rejects its line.
 * Bikeshare trips come as CSV files in two layouts, each with a staging table.
+* Daily event exports are CSV files whose columns change over time; they are
+  merged by column name, with types that fit all values.
 """
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -125,3 +130,39 @@ def trip_file_report(spark: SparkSession, out: str) -> DataFrame:
         F.count("*").alias("trips"), F.count_distinct("station").alias("stations"),
         F.count_if(F.col("station").isNull()).alias("no_station"),
         (F.coalesce(F.sum("micros"), F.lit(0)) / 1_000_000).alias("seconds"))
+
+
+# ------------------------------------------------------------- daily exports
+
+WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+MERGED_COLUMN = "column_name string, type string, files long, filled long"
+
+
+def merge_event_exports(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Merge all CSV files below ``root`` into one typed table at ``out`` and report its columns.
+
+    Columns are matched by the names in each file's header.  A column is
+    ``bigint`` if all its values in all files are whole numbers that fit,
+    ``double`` if all are numbers, else ``string``.  Null and empty text both count
+    as missing.  Files with the same header are read together.
+    """
+    headers = text_lines(spark, root).withColumn("place", F.monotonically_increasing_id()).groupBy("source_file").agg(
+        F.min_by("raw_line", "place").alias("header"))
+    paths = list_files(spark, root).join(headers, "source_file").groupBy("header").agg(F.collect_list("path").alias("paths")).collect()
+    layouts = [(next(csv.reader([row.header])), row.paths) for row in paths]
+    texts = [scan_csv(spark, files, T.StructType([T.StructField(name, T.StringType()) for name in names]))
+             for names, files in layouts]
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), texts)
+    merged = merged.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in merged.columns])
+    whole = lambda c: F.col(c).rlike(WHOLE_NUMBER) & F.col(c).try_cast("bigint").isNotNull()
+    counts = merged.agg(*[measure.alias(f"{kind}_{i}") for i, c in enumerate(merged.columns) for kind, measure in (
+        ("filled", F.count(c)), ("whole", F.count_if(whole(c))), ("number", F.count_if(F.col(c).rlike(NUMBER))))]).first()
+    report = []
+    for i, name in enumerate(merged.columns):
+        filled = counts[f"filled_{i}"]
+        kind = "string" if not filled else "bigint" if counts[f"whole_{i}"] == filled else \
+            "double" if counts[f"number_{i}"] == filled else "string"
+        report.append((name, kind, sum(len(files) for names, files in layouts if name in names), filled))
+    merged.select(*[F.col(name).cast(kind).alias(name) for name, kind, *_ in report]).write.mode("overwrite").parquet(out)
+    return spark.createDataFrame(report, MERGED_COLUMN)

@@ -4,8 +4,9 @@ Two topics feed the job: customer profile changes (a JSON envelope wrapping
 base64 customer JSON) and risk scores (plain JSON).  Decoded customers with an
 email and birthday are joined to scores on ``customer = email`` and published
 as keyed JSON.  The unbounded join keeps all state, as a customer may register
-after their scores arrive; ``risk_join_bounded`` limits matches to broker times
-within a day so state can be dropped.
+after their scores arrive.  The bounded join only matches broker times within a
+day; it keeps messages in a table instead of state, so that late ones still meet
+their partners, and reads no more of it than a day around each batch.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from starstream.streaming.runner import (batch_folder_sink, read_snapshot, resum
                                          run_changelog, run_fan_out)
 from starstream.streaming.topics import as_topic_records, read_captured
 
+# Tasks that one customer's scores are shared out to in a join.
+SALTS = 16
 JOIN_COLUMNS = ["customer", "score", "email", "birthYear"]
 JOIN_SCHEMA = T.StructType([T.StructField("customer", T.StringType()), T.StructField("score", T.FloatType()),
                             T.StructField("email", T.StringType()), T.StructField("birthYear", T.StringType())])
@@ -44,25 +47,29 @@ def customer_birth_years(messages: DataFrame) -> DataFrame:
     return birth_years(decode_change_feed(messages)).select("email", "birthYear")
 
 
-def join_scores(scores: DataFrame, customers: DataFrame, within: str | None = None,
-                watermark: str = "1 day") -> DataFrame:
-    """Scores joined to customer records on ``customer = email`` (exact).
+def customer_scores(messages: DataFrame) -> DataFrame:
+    """``customer``, ``score``, time ``sent`` and ``salt``, which shares a customer's scores out over ``SALTS`` tasks."""
+    return parse_scores(messages).select("customer", "score", F.col("timestamp").alias("sent"),
+                                         F.pmod(F.xxhash64("partition", "offset"), F.lit(SALTS)).cast("int").alias("salt"))
 
-    Without ``within`` every pair matches and state is unbounded.  With it, both
-    sides carry a watermark on broker time and a pair matches only when the two
-    times lie within ``within`` of each other, so old state can be evicted.
+
+def registrations(messages: DataFrame) -> DataFrame:
+    """``email``, ``birthYear`` and time ``registered`` of usable customer records."""
+    return birth_years(decode_change_feed(messages)).select("email", "birthYear", F.col("timestamp").alias("registered"))
+
+
+def join_scores(scores: DataFrame, customers: DataFrame, within: str | None = None) -> DataFrame:
+    """``customer_scores`` joined to ``registrations`` on ``customer = email`` (exact), as batches or streams.
+
+    With ``within`` a pair matches only if it was sent that close together.  The
+    few customer records are repeated for every salt.
     """
-    s = parse_scores(scores).select("customer", "score", F.col("timestamp").alias("_score_ts"))
-    c = birth_years(decode_change_feed(customers)).select(
-        "email", "birthYear", F.col("timestamp").alias("_customer_ts"))
-    cond = F.col("customer") == F.col("email")
+    repeated = customers.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    match = (F.col("customer") == F.col("email")) & (F.col("salt") == F.col("_salt"))
     if within:
-        s = s.withWatermark("_score_ts", watermark)
-        c = c.withWatermark("_customer_ts", watermark)
-        cond = cond & F.col("_score_ts").between(
-            F.col("_customer_ts") - F.expr(f"INTERVAL {within}"),
-            F.col("_customer_ts") + F.expr(f"INTERVAL {within}"))
-    return s.join(c, cond, "inner").select(*JOIN_COLUMNS)
+        margin = F.expr(f"INTERVAL {within}")
+        match &= F.col("sent").between(F.col("registered") - margin, F.col("registered") + margin)
+    return scores.join(repeated, match).select(*JOIN_COLUMNS)
 
 
 def topic_counts(messages: DataFrame) -> DataFrame:
@@ -119,18 +126,50 @@ def feed_rejects(messages: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------- continuous jobs
 
-def risk_join_stream(spark: SparkSession, folder: str, out: str, within: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the join over both captured topics as streams; publish each row to
-    the output topic table (key = customer, value = JSON) and to a rows table.
-    Returns the rows published so far."""
+def _publish(out: str) -> dict:
+    """Sinks of the join: each row as topic record (key = customer, value = JSON), and as it is."""
+    return {"topic": lambda b, i: batch_folder_sink(f"{out}/topic")(as_topic_records(b, "customer"), i),
+            "rows": batch_folder_sink(f"{out}/rows")}
+
+
+def risk_join_stream(spark: SparkSession, folder: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Join both captured topics as streams and publish each row; returns the rows published so far."""
     scores = read_captured(spark, folder, "score_feed", max_files_per_trigger=max_files_per_trigger)
     customers = read_captured(spark, folder, "profile_feed", max_files_per_trigger=max_files_per_trigger)
-    joined = join_scores(scores, customers, within=within)
-    run_fan_out(joined, {
-        "topic": lambda b, i: batch_folder_sink(f"{out}/topic")(as_topic_records(b, "customer"), i),
-        "rows": batch_folder_sink(f"{out}/rows"),
-    }, checkpoint=f"{out}/checkpoint")
+    run_fan_out(join_scores(customer_scores(scores), registrations(customers)), _publish(out), checkpoint=f"{out}/checkpoint")
+    return _read_or_empty(spark, f"{out}/rows", JOIN_SCHEMA).select(*JOIN_COLUMNS)
+
+
+def bounded_risk_join_stream(spark: SparkSession, folder: str, out: str, within: str = "24 hours",
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """The same for pairs sent ``within`` some time of each other, complete however late messages come.
+
+    Each batch is stored by time, then joined to what is stored: its scores to all
+    customer records, and earlier scores to its customer records.
+    """
+    score = read_captured(spark, folder, "score_feed", max_files_per_trigger=max_files_per_trigger)
+    profile = read_captured(spark, folder, "profile_feed", max_files_per_trigger=max_files_per_trigger)
+    messages = (customer_scores(score).withColumnsRenamed({"sent": "at"})
+                .unionByName(registrations(profile).withColumnRenamed("registered", "at"), allowMissingColumns=True))
+    schema = T.StructType([*messages.schema.fields, T.StructField("batch_id", T.LongType())])
+
+    def join_stored(batch: DataFrame, batch_id: int) -> None:
+        batch_folder_sink(f"{out}/messages")(batch.sort("at"), batch_id)
+        stored = batch.sparkSession.read.schema(schema).parquet(f"{out}/messages").where(F.col("batch_id") <= batch_id)
+        first, last = stored.where(F.col("batch_id") == batch_id).agg(F.min("at"), F.max("at")).first()
+        margin = F.expr(f"INTERVAL {within}")
+        near = stored.where(F.col("at").between(F.lit(first) - margin, F.lit(last) + margin))
+        scores = near.where("email is null").select("customer", "score", F.col("at").alias("sent"), "salt", "batch_id")
+        customers = near.where("email is not null").select("email", "birthYear", F.col("at").alias("registered"), "batch_id")
+        new, old = F.col("batch_id") == batch_id, F.col("batch_id") < batch_id
+        pairs = (join_scores(scores.where(new).drop("batch_id"), customers.drop("batch_id"), within)
+                 .unionByName(join_scores(scores.where(old).drop("batch_id"), customers.where(new).drop("batch_id"), within)))
+        pairs.persist()
+        for sink in _publish(out).values():
+            sink(pairs, batch_id)
+        pairs.unpersist()
+
+    run_fan_out(messages, {"join": join_stored}, checkpoint=f"{out}/checkpoint")
     return _read_or_empty(spark, f"{out}/rows", JOIN_SCHEMA).select(*JOIN_COLUMNS)
 
 
@@ -146,7 +185,7 @@ COUNT_SCHEMA = T.StructType([T.StructField("topic", T.StringType()), T.StructFie
 
 def topic_counts_stream(spark: SparkSession, folder: str, out: str) -> DataFrame:
     both = read_captured(spark, folder, "profile_feed").unionByName(read_captured(spark, folder, "score_feed"))
-    run_changelog(topic_counts(both), f"{out}/changelog", f"{out}/checkpoint", output_mode="update")
+    run_changelog(topic_counts(both), f"{out}/changelog", f"{out}/checkpoint", output_mode="update", key=["topic"])
     return read_snapshot(spark, f"{out}/changelog", ["topic"]).select(*COUNT_SCHEMA.fieldNames())
 
 
@@ -155,7 +194,7 @@ def latest_customer_risk_stream(spark: SparkSession, folder: str, out: str,
     state = latest_risk_state(
         read_captured(spark, folder, "score_feed", max_files_per_trigger=max_files_per_trigger),
         read_captured(spark, folder, "profile_feed", max_files_per_trigger=max_files_per_trigger))
-    run_changelog(state, f"{out}/changelog", f"{out}/checkpoint", output_mode="update")
+    run_changelog(state, f"{out}/changelog", f"{out}/checkpoint", output_mode="update", key=["email"])
     return latest_risk_view(read_snapshot(spark, f"{out}/changelog", ["email"]))
 
 
@@ -187,7 +226,7 @@ def risk_join_job(spark, folder):
 
 def risk_join_bounded_job(spark, folder):
     out = resumable_dir(spark, "risk_join_bounded", folder, ["profile_feed", "score_feed"])
-    return risk_join_stream(spark, folder, out, within="24 hours")
+    return bounded_risk_join_stream(spark, folder, out)
 
 
 def risk_topic_counts_job(spark, folder):

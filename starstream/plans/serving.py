@@ -8,6 +8,8 @@ wins (then the largest values, which makes the choice deterministic).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from starstream.operators.keyed import cluster_layout, keyed_table
 from starstream.operators.quality import audit_counts
 from starstream.plans.music import activity
 from starstream.session import input_tag, work_dir
-from starstream.sinks import load_truncate, reset_tables, write_csv, write_parquet
+from starstream.sinks import load_truncate, reset_tables, write_bucketed, write_csv, write_parquet
 from starstream.schemas import LISTEN_LOG
 from pyspark.sql import types as T
 
@@ -115,8 +117,59 @@ def serving_load(spark: SparkSession, log: DataFrame, out: str, db: str) -> Data
     return out_df
 
 
+# ------------------------------------------------------------- lookups
+
+# The column that each stored table is looked up by, and the order of its rows.
+LOOKUP_KEYS = {"session_song": ["session_id", "item_in_session"], "user_session": ["user_id", "session_id", "item_in_session"],
+               "song_user": ["song_title", "user_id"]}
+ANSWER = {"item_in_session": "bigint", "artist_name": "string", "song_title": "string", "song_length": "double",
+          "user_id": "int", "first_name": "string", "last_name": "string"}
+
+
+def store_lookup_tables(spark: SparkSession, log: DataFrame, out: str, db: str) -> None:
+    """Store the three keyed tables in buckets by the column that is looked up."""
+    events = clean_events(log, keep_source=True)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{out}/{db}'")
+    for name, (first, *rest) in LOOKUP_KEYS.items():
+        write_bucketed(KEYED_TABLES[name][0](events), f"{db}.{name}", f"{out}/{name}", first, [first, *rest])
+
+
+def heard_at(spark: SparkSession, db: str, session_id: int, item_in_session: int) -> DataFrame:
+    """What was heard at one position of a session."""
+    return spark.table(f"{db}.session_song").where(
+        (F.col("session_id") == session_id) & (F.col("item_in_session") == item_in_session))
+
+
+def latest_playlist(spark: SparkSession, db: str, user_id: int) -> DataFrame:
+    """Playlist of a user's session with the largest number."""
+    mine = spark.table(f"{db}.user_session").where(F.col("user_id") == user_id)
+    return mine.join(mine.agg(F.max("session_id").alias("session_id")), "session_id")
+
+
+def listeners_of(spark: SparkSession, db: str, song_title: str) -> DataFrame:
+    """Everyone who played a song, by its exact title."""
+    return spark.table(f"{db}.song_user").where(F.col("song_title") == song_title)
+
+
+def answers(questions: dict[int, DataFrame]) -> DataFrame:
+    """Several lookups as one table, with the number of the question; columns that one lacks are null."""
+    parts = [rows.select(F.lit(number).cast("int").alias("question"), *[
+        (F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c) for c, kind in ANSWER.items()])
+        for number, rows in questions.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ------------------------------------------------------------------ jobs
 
+def serving_lookups_job(spark: SparkSession, folder: str, session_id: int = 338, item_in_session: int = 4, user_id: int = 26,
+                        song_title: str = "Wild Silver") -> DataFrame:
+    """The music app's questions: a song at a session position, a user's latest playlist, and a song's listeners."""
+    db = f"lookups_{input_tag(folder)}"
+    store_lookup_tables(spark, activity(spark, folder), work_dir(spark, "serving_lookups", folder), db)
+    return answers({1: heard_at(spark, db, session_id, item_in_session).drop("session_id"),
+                    2: latest_playlist(spark, db, user_id), 3: listeners_of(spark, db, song_title)})
+
+
 def event_export_clean_job(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "event_export_clean", folder)
     events = spark.read.parquet(write_parquet(clean_events(activity(spark, folder)), f"{out}/events"))

@@ -44,6 +44,17 @@ FROM (SELECT song, TRY_CAST(userId AS INTEGER) AS uid, max(row(source_file, firs
       FROM {CLEAN} c GROUP BY song, TRY_CAST(userId AS INTEGER))
 """
 
+SERVING_LOOKUPS_SQL = f"""
+WITH song AS ({SONG_AT_SESSION_ITEM_SQL}), playlist AS ({SESSION_PLAYLIST_SQL}), listeners AS ({SONG_LISTENERS_SQL})
+SELECT 1 AS question, item_in_session, artist_name, song_title, song_length, NULL AS user_id, NULL AS first_name, NULL AS last_name
+FROM song WHERE session_id = 338 AND item_in_session = 4
+UNION ALL
+SELECT 2, item_in_session, artist_name, song_title, NULL, user_id, first_name, last_name
+FROM playlist WHERE user_id = 26 AND session_id = (SELECT max(session_id) FROM playlist WHERE user_id = 26)
+UNION ALL
+SELECT 3, NULL, NULL, song_title, NULL, user_id, first_name, last_name FROM listeners WHERE song_title = 'Wild Silver'
+"""
+
 SERVING_LOAD_SQL = f"""
 SELECT 'session_song' AS table_name, count(DISTINCT (sessionId, itemInSession)) AS rows FROM {CLEAN} c
 UNION ALL SELECT 'user_session', count(DISTINCT (TRY_CAST(userId AS INTEGER), sessionId, itemInSession))

@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starstream.operators.quality import check_has_rows, check_unique, enforce
 from starstream.operators.relational import group_facts
 from starstream.session import work_dir
 from starstream.sinks import write_parquet
+from starstream.sinks.loads import Loads
 from starstream.sources.tables import read_table
+from starstream.streaming.runner import resumable_dir
 
 DURATION_TYPE = "decimal(16,2)"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -81,38 +84,61 @@ def load_months(raw: DataFrame, table_path: str, year: int, months: list[int]) -
     return table_path
 
 
-def read_trips_table(spark: SparkSession, table_path: str) -> DataFrame:
-    from pyspark.sql import types as T
-    schema = T.StructType([
-        T.StructField("trip_id", T.LongType()), T.StructField("start_time", T.TimestampNTZType()),
-        T.StructField("end_time", T.TimestampNTZType()), T.StructField("bikeid", T.LongType()),
-        T.StructField("tripduration", T.DecimalType(16, 2)), T.StructField("from_station_id", T.LongType()),
-        T.StructField("from_station_name", T.StringType()), T.StructField("to_station_id", T.LongType()),
-        T.StructField("to_station_name", T.StringType()), T.StructField("usertype", T.StringType()),
-        T.StructField("gender", T.StringType()), T.StructField("birthyear", T.IntegerType()),
-        T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())])
-    return spark.read.schema(schema).parquet(table_path).select(*TRIP_TABLE_COLUMNS)
+TRIPS_TABLE = T.StructType([
+    T.StructField("trip_id", T.LongType()), T.StructField("start_time", T.TimestampNTZType()),
+    T.StructField("end_time", T.TimestampNTZType()), T.StructField("bikeid", T.LongType()),
+    T.StructField("tripduration", T.DecimalType(16, 2)), T.StructField("from_station_id", T.LongType()),
+    T.StructField("from_station_name", T.StringType()), T.StructField("to_station_id", T.LongType()),
+    T.StructField("to_station_name", T.StringType()), T.StructField("usertype", T.StringType()),
+    T.StructField("gender", T.StringType()), T.StructField("birthyear", T.IntegerType()),
+    T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())])
+PARTIAL_FACTS = T.StructType([
+    T.StructField("bikeid", T.LongType()), T.StructField("longest", T.DecimalType(16, 2)),
+    T.StructField("shortest", T.DecimalType(16, 2)), T.StructField("total", T.DecimalType(26, 2)),
+    T.StructField("trips", T.LongType())])
 
 
-def bike_facts(trips: DataFrame) -> DataFrame:
-    """Maximum, minimum and average duration per bike."""
-    return group_facts(trips, ["bikeid"], "tripduration", DURATION_TYPE)
+def read_trips_table(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.schema(TRIPS_TABLE).parquet(table_path).select(*TRIP_TABLE_COLUMNS)
 
 
 def station_duration_facts(trips: DataFrame) -> DataFrame:
-    """The same facts per origin station."""
+    """Maximum, minimum and average duration per origin station."""
     return group_facts(trips, ["from_station_id"], "tripduration", DURATION_TYPE)
 
 
+def partial_facts(trips: DataFrame, by: list[str]) -> DataFrame:
+    """Longest, shortest and summed duration and their number per group, which can be merged with others."""
+    return trips.groupBy(*by).agg(F.max("tripduration").alias("longest"), F.min("tripduration").alias("shortest"),
+                                  F.sum("tripduration").alias("total"), F.count("tripduration").alias("trips"))
+
+
+def merged_facts(partial: DataFrame) -> DataFrame:
+    """Maximum, minimum and average duration per bike from the partial results of any number of months."""
+    merged = partial.groupBy("bikeid").agg(F.max("longest").alias("max_tripduration"), F.min("shortest").alias("min_tripduration"),
+                                           F.sum("total").alias("total"), F.sum("trips").alias("trips"))
+    return merged.select("bikeid", "max_tripduration", "min_tripduration",
+                         F.try_divide(F.col("total").cast("double"), "trips").alias("average_tripduration"))
+
+
 def monthly_trip_facts(spark: SparkSession, raw: DataFrame, docks: DataFrame, out: str,
                        year: int = 2018, month: int = 12) -> DataFrame:
-    """The monthly run as of ``month``: months 1..month loaded (a backfill when
-    run for a range), trips gated, bike facts replaced, stations loaded and gated."""
-    trips_path = load_months(raw, f"{out}/trips", year, list(range(1, month + 1)))
-    trips = read_trips_table(spark, trips_path).filter(
-        (F.col("year") == year) & (F.col("month") <= month))
-    enforce(check_has_rows({"trips": trips}))
-    facts_path = write_parquet(bike_facts(trips), f"{out}/bike_facts")
+    """The monthly run: load the month and refresh the facts per bike over all months up to it.
+
+    Trips and partial facts are stored per month.  The run loads its own month,
+    in place of an earlier load of it, and months of the year before it that
+    aren't there yet; all others are neither read again nor written.
+    """
+    name = lambda number: f"{year}-{number:02d}"
+    loads = Loads(spark, f"{out}/months")
+    known = {row.part for row in loads.finished().collect()}
+    months = [n for n in range(1, month + 1) if n == month or name(n) not in known]
+    trips = typed_trips(raw.where((F.col("year") == year) & F.col("month").isin(months))).withColumn(
+        "part", F.format_string("%d-%02d", "year", "month"))
+    loads.add({"trips": trips, "facts": partial_facts(trips, ["part", "bikeid"])}, parts=[name(n) for n in months])
+    so_far = [name(n) for n in range(1, month + 1)]
+    enforce(check_has_rows({"trips": loads.read("trips", TRIPS_TABLE, parts=so_far)}))
+    facts_path = write_parquet(merged_facts(loads.read("facts", PARTIAL_FACTS, parts=so_far)), f"{out}/bike_facts")
     stations_path = write_parquet(docks, f"{out}/stations")
     enforce(check_has_rows({"stations": spark.read.parquet(stations_path)}))
     return spark.read.parquet(facts_path)
@@ -189,7 +215,7 @@ def station_orphans(raw: DataFrame, docks: DataFrame) -> DataFrame:
 
 def monthly_trip_facts_job(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_trip_facts(spark, exports(spark, folder), read_table(spark, folder, "docks"),
-                              work_dir(spark, "monthly_trip_facts", folder))
+                              resumable_dir(spark, "monthly_trip_facts", folder, ["trip_months"]))
 
 
 def station_traffic_job(spark, folder):

@@ -88,6 +88,17 @@ def replace_table_as(df: DataFrame, table: str, location: str) -> None:
     df.write.mode("overwrite").option("path", location).saveAsTable(table)
 
 
+def write_bucketed(df: DataFrame, table: str, location: str, by: str, sort: list[str], buckets: int = 16) -> str:
+    """Replace a catalog table stored in ``buckets`` by a hash of column ``by`` and sorted within them.
+
+    A query for one value of ``by`` reads one bucket.  Choose the number of
+    buckets so that one holds some hundred megabytes.
+    """
+    (df.repartition(buckets, by).write.mode("overwrite").option("path", location)
+       .bucketBy(buckets, by).sortBy(*sort).saveAsTable(table))
+    return table
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
                batchsize: int = 10_000, properties: dict | None = None) -> None:
     """Publish rows to a relational table in batches of ``batchsize`` per task."""

@@ -36,7 +36,7 @@ def scan_json_tree(spark: SparkSession, root: str, schema: T.StructType,
             .withColumn(source_col, F.col("_metadata.file_path")))
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,
+def scan_csv(spark: SparkSession, path: str | list[str], schema: T.StructType, header: bool = True,
              check_header: bool = False) -> DataFrame:
     """CSV folder or glob bound by position to a declared schema; headers skipped.
 

@@ -9,7 +9,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import types as T
 
 from starstream.plans import file_loads
+from starstream.sinks import write_jdbc
 from starstream.sinks.loads import Loads
+from starstream.sources import jdbc
 from starstream.sources.files import load_rejects
 
 
@@ -95,3 +97,29 @@ def test_rejects_carry_their_line(spark, scratch):
     assert got == {("a.csv", "x,ok,2020-01-02", "id", "x", "bad_type"), ("a.csv", "3,toolong,yesterday", "name", "toolong", "too_long"),
                    ("a.csv", "3,toolong,yesterday", "day", "yesterday", "bad_type"), ("a.csv", "4", None, None, "malformed"),
                    ("a.csv", '5,"open,2020-01-01', None, None, "malformed")}
+
+
+def test_exports_with_changing_columns_are_merged_by_name(spark, scratch):
+    put(f"{scratch}/raw/1/a.csv", 'user,"item",note\n1,3,"a, ""b""\nc"\n,4,\n')
+    put(f"{scratch}/raw/2/b.csv", 'note,item,size,none\n"",5.0,1e3,\nx,,-2,\n')
+    report = file_loads.merge_event_exports(spark, f"{scratch}/raw", f"{scratch}/merged")
+    assert {tuple(r) for r in report.collect()} == {("user", "bigint", 1, 1), ("item", "double", 2, 3), ("note", "string", 2, 2),
+                                                    ("size", "double", 1, 2), ("none", "string", 1, 0)}
+    rows = spark.read.parquet(f"{scratch}/merged").select("user", "item", "note", "size")
+    assert {tuple(r) for r in rows.collect()} == {(1, 3.0, 'a, "b"\nc', None), (None, 4.0, None, None), (None, 5.0, None, 1000.0),
+                                                  (None, None, "x", -2.0)}
+
+
+def test_copy_of_a_growing_table_gains_only_new_rows(spark, scratch):
+    url, schema = "jdbc:derby:memory:growing;create=true", T.StructType([T.StructField("id", T.LongType())])
+    copied = lambda: sorted((r.id, r.run) for r in jdbc.read_copy(spark, scratch, schema).collect())
+    write_jdbc(spark.range(3), url, "grown")
+    jdbc.sync_table(spark, url, "grown", "id", scratch, run=1)
+    write_jdbc(spark.range(3, 5), url, "grown", mode="append")
+    rows, last = jdbc.rows_past_mark(spark, url, "grown", "id", scratch)
+    assert last == 4 and rows.count() == 2 and copied() == [(0, 1), (1, 1), (2, 1)]
+    write_jdbc(spark.range(5, 6), url, "grown", mode="append")
+    assert rows.count() == 2
+    for run in (3, 4):
+        jdbc.sync_table(spark, url, "grown", "id", scratch, run)
+        assert copied() == [(0, 1), (1, 1), (2, 1), (3, 3), (4, 3), (5, 3)]

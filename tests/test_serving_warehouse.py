@@ -14,6 +14,7 @@ CASES = [
     (serving.session_playlist_job, sql.SESSION_PLAYLIST_SQL),
     (serving.song_listeners_job, sql.SONG_LISTENERS_SQL),
     (serving.serving_load_job, sql.SERVING_LOAD_SQL),
+    (serving.serving_lookups_job, sql.SERVING_LOOKUPS_SQL),
     (warehouse.checked_star_job, sql.CHECKED_STAR_SQL),
     (warehouse.warehouse_load_report_job, sql.WAREHOUSE_LOAD_REPORT_SQL),
 ]
@@ -54,3 +55,17 @@ def test_incremental_star_equals_one_batch(spark, tiny, scratch):
     b = sorted(map(tuple, whole["songplays"].select(*cols).collect()), key=repr)
     assert a == b
     assert split["songplays"].select("songplay_id").distinct().count() == split["songplays"].count()
+
+
+def test_lookup_reads_one_bucket(spark, tiny, scratch):
+    events = serving.activity(spark, tiny)
+    serving.store_lookup_tables(spark, events, scratch, "lookup_test")
+    song = events.where("page = 'NextSong'").first().song
+    # Plans name the buckets only where Spark is told to read tables by bucket.
+    by_bucket = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
+    spark.conf.set(by_bucket, "false")
+    try:
+        for rows in (serving.heard_at(spark, "lookup_test", 338, 4), serving.listeners_of(spark, "lookup_test", song)):
+            assert "SelectedBucketsCount: 1 out of 16" in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(by_bucket)

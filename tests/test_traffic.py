@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from starstream.plans import traffic, traffic_sql as sql
 from starstream.sources.tables import read_table
@@ -37,3 +41,20 @@ def test_month_reload_replaces_only_that_month(spark, tiny, scratch):
     traffic.load_months(raw, path, 2018, [6])
     after = traffic.read_trips_table(spark, path).groupBy("month").count().collect()
     assert sorted(map(tuple, before)) == sorted(map(tuple, after))
+
+
+def test_monthly_run_loads_only_what_is_new(spark, tiny, scratch):
+    raw, docks = read_table(spark, tiny, "trip_months"), read_table(spark, tiny, "docks")
+
+    def files() -> dict:
+        return {f: os.path.getmtime(f) for f in glob.glob(f"{scratch}/out/months/trips/*/*/*.parquet")}
+
+    traffic.monthly_trip_facts(spark, raw, docks, f"{scratch}/out", month=11)
+    before = files()
+    # Rows of earlier months would fail the run if it read them.
+    broken = raw.withColumn("bikeid", F.when(F.col("month") < 12, F.raise_error(F.lit("read again")).cast("long")).otherwise(F.col("bikeid")))
+    for _ in range(2):
+        facts = traffic.monthly_trip_facts(spark, broken, docks, f"{scratch}/out", month=12)
+        assert_same(facts, tiny, sql.MONTHLY_TRIP_FACTS_SQL)
+    after = files()
+    assert before.items() < after.items() and all("part=2018-12" in f for f in after.keys() - before.keys())
