@@ -34,11 +34,11 @@ ANCHOR = 32
 FIRST = 8
 # Texts are joined until they have this many bytes, so that short ones are handled together.
 CHUNK_BYTES = 262_144
-# Different texts refined in one task, and in one bucket before it is spread over tasks.
-TASK_ROWS = 100_000
-BUCKET_ROWS = 10_000
+# Strings refined in one task, and different texts in one bucket before it is spread over tasks.
+TASK_STRINGS = 500_000
+BUCKET_ROWS = 5_000
 # Largest number of spans sent to every task; more are joined by a shuffle of the texts.
-BROADCAST_SPANS = 4_000_000
+BROADCAST_SPANS = 500_000
 MULTIPLIER = 0x9E3779B97F4A7C15
 # Anchors with equal bytes are told apart by position, modulo a number above the strings' reach.
 TIE_BITS = np.uint64(127)
@@ -188,7 +188,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
                                                                       F.explode("spans").alias("span"))
                          .select("id", "span.start", "span.bucket", "span.large", F.substring(
                              "text", F.col("span.start") + 1, F.col("span.strings") + LENGTH - 1).alias("slice")))
-    tasks = slices.count() // TASK_ROWS + 1
+    strings = slices.where("not large").agg(F.sum(F.octet_length("slice") - (LENGTH - 1))).first()[0] or 0
+    tasks = strings // TASK_STRINGS + 1
     small = (slices.where("not large").groupBy(F.pmod(F.xxhash64("bucket"), F.lit(tasks)))
              .applyInArrow(repeats_in_buckets, "id long, start int, end int"))
     return equal.unionByName(small).unionByName(repeats_of_large_buckets(slices.where("large")))

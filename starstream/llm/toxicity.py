@@ -3,7 +3,8 @@
 A label says that a text is toxic, not where.  Each sentence gets a probability
 from its words; a text is toxic if any sentence is, so the text's probability
 is the noisy-or of its sentences'.  Training follows the texts' labels through
-that formula, and the sentence scores then show where the offence is.
+that formula, and the sentence scores then show where the offence is.  A sentence
+that a text repeats counts once, and sentences that count as clean don't add up.
 """
 
 from __future__ import annotations
@@ -41,10 +42,10 @@ def word_number(word: bytes) -> int:
     return crc32(word) & ((1 << WORD_BITS) - 1)
 
 
-def sentences(text: bytes) -> Iterator[tuple[int, int, set[bytes]]]:
+def sentences(text: bytes) -> Iterator[tuple[int, int, frozenset[bytes]]]:
     """Start, end and distinct words of each sentence that has words; positions are bytes."""
     for match in SENTENCE.finditer(text.translate(WORD_BYTES)):
-        words = set(match[0].split())
+        words = frozenset(match[0].split())
         if words:
             yield match.start(), match.end(), words
 
@@ -72,24 +73,40 @@ class SentenceModel(dict):
         value = self[word] = float(self.weights[word_number(word)])
         return value
 
-    def scores(self, text: bytes) -> list[tuple[float, int, int]]:
-        """Log-odds, start and end of each sentence."""
-        return [(self.bias + sum(map(self.__getitem__, words)), start, end) for start, end, words in sentences(text)]
+    def scores(self, text: bytes) -> tuple[list[float], list[tuple[float, int, int]]]:
+        """Log-odds of each different sentence; and log-odds, start and end of all of them."""
+        odds, rows = {}, []
+        for start, end, words in sentences(text):
+            if words not in odds:
+                odds[words] = self.bias + sum(map(self.__getitem__, words))
+            rows.append((odds[words], start, end))
+        return list(odds.values()), rows
 
 
 def text_score(log_odds: list[float]) -> float:
     """Noisy-or: the chance that at least one sentence is toxic; 0 without sentences.
 
-    Of sentences that count as clean, only the worst one adds to it.
+    Where all count as clean, only the worst one does.
     """
-    least = min(CLEAN_ODDS, max(log_odds, default=0))
-    return 0.0 - math.expm1(-sum(max(x, 0) + math.log1p(math.exp(-abs(x))) for x in log_odds if x >= least))
+    counted = [x for x in log_odds if x >= CLEAN_ODDS] or [max(log_odds, default=-math.inf)]
+    return 0.0 - math.expm1(-sum(max(x, 0) + math.log1p(math.exp(-abs(x))) for x in counted))
+
+
+def counted_sentences(odds: np.ndarray, text_of: np.ndarray) -> np.ndarray:
+    """Which sentences count for their text, as in ``text_score``; those of a text stand together."""
+    counted = odds >= CLEAN_ODDS
+    clean = np.bincount(text_of, counted, text_of.max(initial=-1) + 1) == 0
+    worst = np.lexsort((-odds, text_of))
+    worst = worst[np.append(True, np.diff(text_of[worst]) != 0)[:len(worst)]]
+    counted[worst[clean[text_of[worst]]]] = True
+    return counted
 
 
 def fit(texts: list[np.ndarray], labels: np.ndarray) -> SentenceModel:
     """Gradient ascent on the likelihood of the labels, all texts at once.
 
-    A text is an array of word numbers in which each sentence ends with -1.
+    A text is an array of word numbers in which each sentence ends with -1.  In
+    the first half of the steps all sentences count, so that each gets its chance.
     """
     tokens = np.concatenate(texts) if texts else np.zeros(0, np.int32)
     ends = tokens < 0
@@ -103,8 +120,9 @@ def fit(texts: list[np.ndarray], labels: np.ndarray) -> SentenceModel:
     mean, spread = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, STEPS + 1):
         odds = values[-1] + np.bincount(sentence_of, values[words], len(text_of))
-        chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        clean = np.exp(-np.bincount(text_of, np.logaddexp(0, odds), len(texts)))
+        counted = counted_sentences(odds, text_of) if 2 * step > STEPS else 1.0
+        chance = counted / (1 + np.exp(-np.clip(odds, -30, 30)))
+        clean = np.exp(-np.bincount(text_of, counted * np.logaddexp(0, odds), len(texts)))
         pull = np.where(labels > 0, clean / np.maximum(1 - clean, 1e-9), -1.0)[text_of] * chance
         slope = np.append(np.bincount(words, pull[sentence_of], len(used)), pull.sum()) / max(1, len(texts))
         slope[:-1] -= SHRINKAGE * np.sign(values[:-1])
@@ -127,7 +145,7 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
         marked, F.col("id") == F.col("labelled"))
 
     def numbered(ids: list, texts: list[bytes]) -> Iterator[dict]:
-        yield {"id": ids, "words": [np.array([n for *_, words in sentences(text) for n in [
+        yield {"id": ids, "words": [np.array([n for words in dict.fromkeys(words for *_, words in sentences(text)) for n in [
             *sorted({word_number(w) for w in words}), -1]], "<i4").tobytes() for text in texts]}
 
     words = map_texts(sample, "id", "text", "id long, words binary", numbered)
@@ -151,10 +169,10 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
 
     def compute(ids: list, texts: list[bytes]) -> Iterator[dict]:
         model = shared.value
-        found = [model.scores(text) if model is not None else [] for text in texts]
-        yield {"doc_id": ids, "score": [text_score([odds for odds, *_ in row]) for row in found],
+        found = [model.scores(text) if model is not None else ([], []) for text in texts]
+        yield {"doc_id": ids, "score": [text_score(different) for different, _ in found],
                "offences": [[{"start": start, "end": end, "score": 1 / (1 + math.exp(-odds))}
-                             for odds, start, end in row if odds >= 0] for row in found]}
+                             for odds, start, end in rows if odds >= 0] for _, rows in found]}
 
     scored = map_texts(docs, id_column, text_column,
                        "doc_id long, score double, offences array<struct<start:int,end:int,score:double>>", compute)

@@ -4,7 +4,9 @@ import math
 import random
 from zlib import crc32
 
-from starstream.llm.toxicity import sentences, text_score, toxicity
+import numpy as np
+
+from starstream.llm.toxicity import counted_sentences, sentences, text_score, toxicity
 
 
 def test_held_out_labels_are_predicted_and_offences_located(spark):
@@ -41,3 +43,10 @@ def test_noisy_or():
     clean = math.prod(1 - 1 / (1 + math.exp(-x)) for x in odds[:3])
     assert abs(text_score(odds) - (1 - clean)) < 1e-12 and text_score([]) == 0 and text_score([900.0]) == 1
     assert [w for *_, w in sentences(b"Don't, STOP! \n A b")] == [{b"don't", b"stop"}, {b"a", b"b"}]
+
+
+def test_clean_sentences_do_not_add_up():
+    assert text_score([-5.1] * 1_000) == text_score([-5.1]) < 0.01 and text_score([-math.inf]) == 0
+    odds, text_of = np.array([-9.0, -5.0, -5.0, 1.0, -6.0, -3.0, -7.0]), np.array([0, 0, 0, 1, 1, 1, 2])
+    counted = counted_sentences(odds, text_of)
+    assert counted.tolist() == [False, True, False, True, False, True, True]
