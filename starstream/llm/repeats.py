@@ -38,7 +38,7 @@ CHUNK_BYTES = 262_144
 TASK_STRINGS = 500_000
 BUCKET_ROWS = 5_000
 # Largest number of spans sent to every task; more are joined by a shuffle of the texts.
-BROADCAST_SPANS = 500_000
+BROADCAST_SPANS = 100_000
 MULTIPLIER = 0x9E3779B97F4A7C15
 # Anchors with equal bytes are told apart by position, modulo a number above the strings' reach.
 TIE_BITS = np.uint64(127)
