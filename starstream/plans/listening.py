@@ -35,6 +35,23 @@ def weekly_song_chart(log: DataFrame, size: int = CHART_SIZE) -> DataFrame:
             .select("week_start", "rank", "song", "artist", "plays", "listeners", "previous_rank"))
 
 
+def songs_heard_together(log: DataFrame, size: int = 5) -> DataFrame:
+    """The songs most often played in the same sessions as each song.
+
+    A session counts once for a pair, so its plays are reduced to different songs
+    before they are paired.
+    """
+    song = F.struct("song", "artist")
+    heard = (logged_in(plays(log)).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
+             .select("userId", "sessionId", song.alias("heard")).distinct())
+    pairs = (heard.join(heard.withColumnRenamed("heard", "companion"), ["userId", "sessionId"]).where("heard != companion")
+             .groupBy("heard", "companion").agg(F.count("*").alias("sessions")))
+    order = Window.partitionBy("heard").orderBy(F.desc("sessions"), "companion")
+    return (pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size)
+            .select("heard.song", "heard.artist", "rank", F.col("companion.song").alias("companion_song"),
+                    F.col("companion.artist").alias("companion_artist"), "sessions"))
+
+
 def weekly_retention(log: DataFrame) -> DataFrame:
     """Per week, how many listeners play again in the next one; unknown for the latest week."""
     listeners = logged_in(plays(log)).select(week_start("ts").alias("week_start"), "userId").distinct()
@@ -67,3 +84,7 @@ def weekly_retention_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_length_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return session_length_quantiles(activity(spark, folder))
+
+
+def songs_heard_together_job(spark: SparkSession, folder: str) -> DataFrame:
+    return songs_heard_together(activity(spark, folder))

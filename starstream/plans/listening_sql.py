@@ -22,3 +22,12 @@ weeks AS (
   FROM users u LEFT JOIN users n ON n.userId = u.userId AND n.week_start = u.week_start + 7 GROUP BY u.week_start)
 SELECT *, returned / listeners AS retention FROM weeks
 """
+
+SONGS_HEARD_TOGETHER_SQL = """
+WITH heard AS (SELECT DISTINCT userId, sessionId, song, artist FROM listen_log
+               WHERE page = 'NextSong' AND userId != '' AND song IS NOT NULL AND artist IS NOT NULL)
+SELECT a.song, a.artist, row_number() OVER (PARTITION BY a.song, a.artist ORDER BY count(*) DESC, b.song, b.artist)::INT AS rank,
+       b.song AS companion_song, b.artist AS companion_artist, count(*) AS sessions
+FROM heard a JOIN heard b ON a.userId = b.userId AND a.sessionId = b.sessionId AND (a.song, a.artist) != (b.song, b.artist)
+GROUP BY a.song, a.artist, b.song, b.artist QUALIFY rank <= 5
+"""

@@ -229,10 +229,9 @@ def user_level_history(log: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
                                "itemInSession", "level")
     order = ["ts", "sessionId", "itemInSession", "level"]
     bucket = F.floor(F.col("ts") / F.lit(bucket_ms))
-    with_prev = previous_value(ev, ["user_id"], bucket, order, "level", "_prev")
-    changes = with_prev.filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("level")))
-    # The first event of a user has no previous level; a null previous level can
-    # otherwise only follow a null level, which ``!=`` never reports as a change.
+    # Only the first event of a user has no previous one; its level may be null like any other.
+    with_prev = previous_value(ev.withColumn("_level", F.struct("level")), ["user_id"], bucket, order, "_level", "_prev")
+    changes = with_prev.filter(~F.col("_prev").eqNullSafe(F.col("_level")))
     # Change rows are few; materialising them keeps the second ordered scan from
     # recomputing the first over the whole log.
     changes = cut_lineage(changes.select("user_id", "level", "ts", "sessionId", "itemInSession"))

@@ -132,3 +132,17 @@ SELECT line, station_id, direction, count(*) AS arrivals, count(*) FILTER (WHERE
        make_timestamptz(arg_max(before, row(ms - before, -before)) * 1000) AS gap_start
 FROM w GROUP BY line, station_id, direction
 """
+
+TRAIN_TRAVEL_TIMES_SQL = """
+WITH arrivals AS (
+  SELECT key, partition, "offset", value->>'train_id' AS train_id, lower(value->>'line') AS line, (value->>'station_id')::BIGINT AS station_id
+  FROM transit_topics WHERE topic = 'transit.station.arrivals' AND json_valid(value)),
+usable AS (SELECT * FROM arrivals WHERE line IN ('red', 'blue', 'green') AND train_id IS NOT NULL AND station_id IS NOT NULL),
+placed AS (SELECT *, lag(station_id) OVER (PARTITION BY train_id ORDER BY key, partition, "offset") AS from_station_id FROM usable),
+timed AS (SELECT *, lag(key) OVER (PARTITION BY train_id ORDER BY key, partition, "offset") AS before
+          FROM placed WHERE from_station_id IS DISTINCT FROM station_id)
+SELECT line, from_station_id, station_id AS to_station_id, count(*) AS trips, min(key - before) / 1000 AS shortest,
+       avg(key - before) / 1000 AS average, max(key - before) / 1000 AS longest,
+       to_timestamp(arg_min(key, (before - key, key)) / 1000) AS longest_at
+FROM timed WHERE before IS NOT NULL GROUP BY ALL
+"""

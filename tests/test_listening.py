@@ -12,6 +12,7 @@ from tests.oracle import assert_same, duck
 def test_weekly_queries_match_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert assert_same(listening.weekly_song_chart_job(spark, folder), folder, sql.WEEKLY_SONG_CHART_SQL) > 20
+    assert_same(listening.songs_heard_together_job(spark, folder), folder, sql.SONGS_HEARD_TOGETHER_SQL)
     assert_same(listening.weekly_retention_job(spark, folder), folder, sql.WEEKLY_RETENTION_SQL)
 
 
