@@ -4,6 +4,11 @@ Each stage takes (spark, docs, folder) and returns a DataFrame; all but the last
 keep the columns of ``documents``.  A stage works on everything that the one
 before it kept, so each stage's output can be inspected, and a run that fails
 can be repeated from any of them.
+
+Stages need the columns ``doc_id`` (unique, not null), ``text`` and ``source``; all
+others pass through, whatever their names.  Null and empty texts are neither toxic
+nor contaminated, are near duplicates of each other, and hold no words to mix, so
+that the last stage leaves them out.  Empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -39,14 +44,18 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
-    return redact(docs, personal_data(docs)).withColumn(
-        "n_chars", F.when(F.col("n_chars").isNotNull(), F.length("text")).cast("long"))
+    clean = redact(docs, personal_data(docs))
+    if "n_chars" not in docs.columns:
+        return clean
+    return clean.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.length("text")).cast("long"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the mix takes, with ``taken``: their words in it, repeats counted."""
-    mix = mix_sources(docs).where("taken > 0")
-    return docs.join(mix, "doc_id")
+    """The documents that the mix takes, with ``taken``: their words in it, repeats counted.
+
+    ``taken`` replaces a column of that name.
+    """
+    return docs.drop("taken").join(mix_sources(docs).where("taken > 0").select("doc_id", "taken"), "doc_id")
 
 
 STAGES = [
