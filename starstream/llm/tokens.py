@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -22,15 +23,33 @@ from starstream.session import cut_lineage
 
 # How byte-level BPE rank files part a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space, as the pattern's \s means it, in runs so long that they would exhaust the pattern matcher's stack;
+# they are encoded apart.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 # Lengths whose running sums are taken together, so that no task sees the whole histogram.
 LENGTH_BLOCK = 512
 
 
 @cache
-def _encoding(vocabulary: bytes) -> tiktoken.Encoding:
+def _encoding(vocabulary: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def token_count(text: str, vocabulary: bytes) -> int:
+    """Number of tokens of ``text``.
+
+    The split pattern leaves the last white space before a word to what follows,
+    so a long run without it is a piece of its own.
+    """
+    encode, count, start = _encoding(vocabulary).encode_ordinary, 0, 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        count += len(encode(text[start:run.start()]))
+        count += len(_encoding(vocabulary, r"[\s\S]+").encode_ordinary(text[run.start():end]))
+        start = end
+    return count + len(encode(text[start:]))
 
 
 def encoded_lengths(docs: DataFrame, vocabulary: str, id_column: str = "doc_id",
@@ -44,8 +63,7 @@ def encoded_lengths(docs: DataFrame, vocabulary: str, id_column: str = "doc_id",
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def compute(ids: list, texts: list[bytes]) -> Iterator[dict]:
-        encode = _encoding(shared.value).encode_ordinary
-        yield {"id": ids, "length": [len(encode(text.decode("utf-8", "replace"))) for text in texts]}
+        yield {"id": ids, "length": [token_count(text.decode("utf-8", "replace"), shared.value) for text in texts]}
 
     return map_texts(docs, id_column, text_column, "id long, length long", compute)
 

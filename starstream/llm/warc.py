@@ -29,13 +29,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starstream.llm.texts import computed_side, read_table, to_arrow
-from starstream.session import checkpoint_root
+from starstream.session import checkpoint_root, cut_lineage
 
 # Payload bytes of a shard, and compressed bytes after which a file is closed.
 SHARD_BYTES = 32_000_000
 FILE_BYTES = 8_000_000
-# Ranges of ids whose payload is summed to place the shard borders.
-ID_RANGES = 4096
+# Shard borders follow payload sums of at most 2 ** RANGE_BITS ranges of ids; a range too large for a shard is cut
+# into 2 ** FINER_BITS, again and again.
+RANGE_BITS = 12
+FINER_BITS = 6
 # Pages carry no time of capture; a constant keeps archives reproducible.
 DATE = "1970-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -118,20 +120,39 @@ def with_revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
 
 
 def with_shards(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
-    """Add ``shard``, the number of a range of ids with about ``shard_bytes`` of payload; also returns how many."""
-    low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    low = low or 0
-    width = ((high or 0) - low) // ID_RANGES + 1
-    place = F.coalesce(F.floor((F.col("page_id") - low) / width), F.lit(0)).cast("long")
-    sums = pages.groupBy(place.alias("place")).agg(F.sum(F.octet_length("payload")).alias("size")).collect()
-    before, shards = 0, []
-    for row in sorted(sums):
-        shards.append((row.place, before // shard_bytes))
-        before += row.size
-    numbers = {shard: i for i, shard in enumerate(dict.fromkeys(shard for _, shard in shards))}
-    table = pages.sparkSession.createDataFrame([(p, numbers[s]) for p, s in shards], "place long, shard int")
-    # At most ID_RANGES rows.
-    return pages.withColumn("place", place).join(F.broadcast(table), "place").drop("place"), len(numbers)
+    """Add ``shard``, the number of a range of ids with about ``shard_bytes`` of payload; also returns how many.
+
+    Ranges are cut finer only where they hold much, so ids may be sparse or clustered.
+    Only the pages of a single id are never parted.
+    """
+    spark = pages.sparkSession
+    sizes = cut_lineage(pages.select("page_id", F.octet_length("payload").alias("size")))
+    low, high = (limit or 0 for limit in sizes.agg(F.min("page_id"), F.max("page_id")).first())
+    page_id = F.coalesce("page_id", F.lit(low))
+    shift, ranges = max(0, (high - low).bit_length() - RANGE_BITS), []
+    while True:
+        place = F.shiftright(page_id, shift)
+        sums = sizes.groupBy(place.alias("place")).agg(F.sum("size").alias("size")).collect()
+        large = {row.place for row in sums if shift and row.size > shard_bytes}
+        ranges += [(row.place << shift, shift, row.place, row.size) for row in sums if row.place not in large]
+        if not large:
+            break
+        # Each of these holds more than a shard, so they are fewer than the shards.
+        finer = spark.createDataFrame([(n,) for n in large], "large long")
+        sizes = sizes.join(F.broadcast(finer), place == F.col("large")).drop("large")
+        shift = max(0, shift - FINER_BITS)
+    before, shards = 0, {}
+    for _, shift, place, size in sorted(ranges):
+        shards[shift, place] = before // shard_bytes
+        before += size
+    numbers = {shard: i for i, shard in enumerate(dict.fromkeys(shards.values()))}
+    pages = pages.withColumn("shard", F.lit(None).cast("int"))
+    for level in sorted({shift for shift, _ in shards}):
+        table = spark.createDataFrame([(place, numbers[n]) for (shift, place), n in shards.items() if shift == level],
+                                      "place long, number int")
+        pages = (pages.join(F.broadcast(table), F.shiftright(page_id, level) == F.col("place"), "left")
+                 .withColumn("shard", F.coalesce("shard", "number")).drop("place", "number"))
+    return pages, len(numbers)
 
 
 def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url",

@@ -36,3 +36,16 @@ def test_counts_whole_texts(spark):
     got = token_counts(docs, path).collect()
     assert sorted(r.length for r in got for _ in range(r.documents)) == expected
     assert token_counts(docs.limit(0), path).count() == 0
+
+
+def test_very_long_white_space(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY_FILE)
+    with open(path, "rb") as file:
+        vocabulary = file.read()
+    encode = tokens._encoding(vocabulary).encode_ordinary
+    for space in (" ", "\n", "\t \n", "\u2003"):
+        run = space * 10_000
+        for text in (run, "a" + run, run + "b", f"a.{run}b c{run}{run}!", f"a{run}\x1f{run}b"):
+            assert tokens.token_count(text, vocabulary) == len(encode(text))
+    docs = spark.createDataFrame([(1, " " * 1_000_000), (2, "a" + " " * 1_000_000 + "b")], "doc_id long, text string")
+    assert sorted(r.length for r in token_counts(docs, path).collect()) == [1_000_000, 1_000_001]

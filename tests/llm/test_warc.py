@@ -5,7 +5,7 @@ import gzip
 import hashlib
 import os
 
-from starstream.llm.warc import read_archives, write_archives
+from starstream.llm.warc import read_archives, with_shards, write_archives
 
 PAGES = [(5, "http://a.example/x y\né", "<p>é</p>", 0), (3, "http://b.example/", "<p>é</p>", 0), (9, None, None, 0), (4, "u", "", 0),
          (-7, "u", "a\r\n\r\nb: WARC/1.1\r\n", 0), (40_000, "v", "long " * 200_000, 0), (None, "w", "no id", 0)]
@@ -47,3 +47,15 @@ def test_empty_table(spark, scratch):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     manifest = write_archives(pages, f"{scratch}/none")
     assert manifest.count() == 0 and read_archives(manifest, f"{scratch}/none").count() == 0
+
+
+def test_sparse_and_clustered_ids_are_spread_over_shards(spark):
+    ids = [*range(1000), *range(10**12, 10**12 + 1000), 2**63 - 1, -2**63, None]
+    pages = spark.createDataFrame([(i, b"x" * 100) for i in ids], "page_id long, payload binary")
+    sharded, shards = with_shards(pages, 5_000)
+    rows = sharded.select("page_id", "shard").collect()
+    assert len(rows) == len(ids) and {r.shard for r in rows} == set(range(shards))
+    counts = [sum(r.shard == n for r in rows) for n in range(shards)]
+    assert max(counts) <= 100 and shards >= 30
+    ordered = sorted((r.page_id, r.shard) for r in rows if r.page_id is not None)
+    assert [n for _, n in ordered] == sorted(n for _, n in ordered)
