@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from starstream.plans import serving, serving_sql as sql, warehouse
 from tests.oracle import assert_same
@@ -41,20 +42,32 @@ def test_plays_to_database_round_trip(spark, tiny):
     assert_same(back, tiny, sql.PLAYS_TO_DATABASE_SQL)
 
 
-def test_incremental_star_equals_one_batch(spark, tiny, scratch):
-    from starstream.plans.music import activity, catalog
-    log, cat = activity(spark, tiny), catalog(spark, tiny)
-    split = warehouse.incremental_star(spark, log, cat, scratch + "/split", batches=3)
-    whole = warehouse.incremental_star(spark, log, cat, scratch + "/whole", batches=1)
-    for name in ["songs", "artists", "users", "time"]:
-        a = sorted(map(tuple, split[name].collect()), key=repr)
-        b = sorted(map(tuple, whole[name].collect()), key=repr)
-        assert a == b, name
-    cols = [c for c in warehouse.FACT_COLUMNS if c != "songplay_id"]
-    a = sorted(map(tuple, split["songplays"].select(*cols).collect()), key=repr)
-    b = sorted(map(tuple, whole["songplays"].select(*cols).collect()), key=repr)
-    assert a == b
-    assert split["songplays"].select("songplay_id").distinct().count() == split["songplays"].count()
+def sorted_rows(table, columns):
+    return sorted(map(tuple, table.select(*columns).collect()), key=repr)
+
+
+def test_star_takes_only_new_files(spark, tiny, scratch):
+    log, cat = warehouse.activity(spark, tiny), warehouse.catalog(spark, tiny)
+    names = sorted(r.source_file for r in log.select("source_file").distinct().collect())
+    early = log.where(F.col("source_file") < names[len(names) // 2])
+    path = f"{scratch}/steps"
+    warehouse.update_star(spark, log.limit(0), cat.where("pmod(hash(source_file), 2) = 0"), path)
+    first = warehouse.update_star(spark, early, cat, path)["songplays"].collect()
+    star = warehouse.update_star(spark, log, cat, path)
+    assert set(first) < set(star["songplays"].collect())
+    files = set(star["songplays"].inputFiles())
+    again = warehouse.update_star(spark, log, cat, path)
+    assert set(again["songplays"].inputFiles()) == files
+    whole = warehouse.update_star(spark, log, cat, f"{scratch}/whole")
+    for name, schema in warehouse.STAR_TABLES.items():
+        columns = [c for c in schema.names if c != "songplay_id"]
+        assert sorted_rows(star[name], columns) == sorted_rows(whole[name], columns), name
+    ids = sorted(r.songplay_id for r in star["songplays"].collect())
+    assert ids == list(range(1, len(ids) + 1))
+    # A file that has gone takes its plays along.
+    less = warehouse.update_star(spark, early, cat, path)["songplays"]
+    columns = [c for c in warehouse.FACT_COLUMNS if c != "songplay_id"]
+    assert sorted_rows(less, columns) == sorted(map(lambda r: tuple(r)[1:], first), key=repr)
 
 
 def test_lookup_reads_one_bucket(spark, tiny, scratch):
