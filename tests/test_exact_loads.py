@@ -6,7 +6,7 @@ from starstream.functions.values import is_json_object, parse_json
 from starstream.operators.relational import count_distinct_with_null
 from starstream.plans.traffic import load_months, read_trips_table
 from starstream.plans.transit import latest_weather, weather_state
-from starstream.sinks import reset_tables, write_csv, write_jdbc, write_partitioned
+from starstream.sinks import OPEN_FILES, reset_tables, write_csv, write_jdbc, write_partitioned
 from starstream.sources.jdbc import scan_jdbc
 from starstream.streaming.topics import select_topics
 
@@ -40,6 +40,17 @@ def test_text_survives_csv_and_partition_folders(spark, scratch):
     assert spark.read.parquet(f"{scratch}/parts").count() == 1
 
 
+def test_rows_written_in_place_are_not_shuffled(spark, scratch):
+    table = spark.range(0, 40, 1, 4).selectExpr("id", "int(id % 2) AS month")
+    for _ in range(2):
+        path = write_partitioned(table, f"{scratch}/parts", ["month"], in_place=True)
+    stored = spark.read.parquet(path)
+    assert sorted(map(tuple, stored.select("id", "month").collect())) == [(i, i % 2) for i in range(40)]
+    # Four tasks made the rows, and each wrote its own to both folders.
+    assert len(stored.inputFiles()) == 8
+    assert spark.conf.get(OPEN_FILES) == "0"
+
+
 def test_recreated_tables_are_empty(spark, scratch):
     for _ in range(2):
         reset_tables(spark, "exact_loads", f"{scratch}/db", {"t": "id INT"})

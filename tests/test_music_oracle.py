@@ -43,3 +43,11 @@ def test_lake_star_matches_sql(spark, tiny):
     assert fact.columns == music.LAKE_PLAYS_COLUMNS
     assert fact.select("songplay_id").distinct().count() == fact.count()
     assert_same(fact, tiny, sql.LAKE_PLAYS_SQL)
+
+
+def test_busy_titles_keep_all_matches(spark, tiny):
+    log, songs = music.activity(spark, tiny), music.catalog(spark, tiny)
+    assert music.busy_titles(music.plays(log), music.songs_dim(songs).withColumnRenamed("title", "song"), 2).count() > 1
+    shared = music.lake_plays(log, songs, matches_per_task=2)
+    assert shared.select("songplay_id").distinct().count() == shared.count()
+    assert_same(shared.select(*music.LAKE_PLAYS_COLUMNS), tiny, sql.LAKE_PLAYS_SQL)
