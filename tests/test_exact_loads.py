@@ -40,6 +40,19 @@ def test_text_survives_csv_and_partition_folders(spark, scratch):
     assert spark.read.parquet(f"{scratch}/parts").count() == 1
 
 
+def test_one_csv_file_is_written_without_a_shuffle(spark, scratch):
+    spark.range(0, 40, 1, 4).write.parquet(f"{scratch}/stored")
+    stored, jobs = spark.read.parquet(f"{scratch}/stored"), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup(scratch, "one CSV file")
+    try:
+        write_csv(stored, f"{scratch}/csv")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [len(jobs.getJobInfo(job).stageIds) for job in jobs.getJobIdsForGroup(scratch)] == [1]
+    back = spark.read.option("header", True).csv(f"{scratch}/csv")
+    assert len(back.inputFiles()) == 1 and sorted(int(r.id) for r in back.collect()) == list(range(40))
+
+
 def test_rows_written_in_place_are_not_shuffled(spark, scratch):
     table = spark.range(0, 40, 1, 4).selectExpr("id", "int(id % 2) AS month")
     for _ in range(2):
