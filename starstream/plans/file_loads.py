@@ -104,8 +104,9 @@ TRIP_LAYOUTS = {"legacy": TRIPS_LEGACY, "rides": RIDES}
 def load_trip_files(spark: SparkSession, folders: dict[str, str], out: str) -> None:
     """Stage the CSV files of each layout's folder, in place of both tables staged before.
 
-    Names may hold commas, quotes and line breaks, so that a file can't be split:
-    deliver trips in files of a month or less.
+    Names may hold commas, quotes and line breaks, so that a file can't be split and
+    one task reads all of it: deliver large months in several files of about a
+    hundred megabytes.
     """
     tables = {layout: scan_csv(spark, folders[layout], schema, check_header=True).withColumn("part", F.lit("all"))
               for layout, schema in TRIP_LAYOUTS.items()}
