@@ -64,6 +64,22 @@ def test_rows_written_in_place_are_not_shuffled(spark, scratch):
     assert spark.conf.get(OPEN_FILES) == "0"
 
 
+def test_small_folders_are_shared_out_by_neighbours(spark, scratch):
+    rows = [(year, f"a{i}", i) for year in range(2000, 2008) for i in range(50)]
+    rows += [(None, "a1", 1), (2001, None, 2), (2001, "", 3), (2003, "a3", 3)]
+    table = spark.createDataFrame(rows, "year int, artist string, n int").repartition(3)
+    for _ in range(2):
+        path = write_partitioned(table, f"{scratch}/songs", ["year", "artist"], tasks=4)
+    stored = spark.read.parquet(path)
+    assert sorted(map(tuple, stored.select("year", "artist", "n").collect()), key=str) == sorted(rows, key=str)
+    files = [f.split("/")[-3:] for f in stored.inputFiles()]
+    # Null and empty text share a folder, and no folder has files of two tasks.
+    assert len(files) == len({(year, artist) for year, artist, _ in files}) == 8 * 50 + 2
+    # A year is written by one task, or by the next one too where its share ends.
+    assert len({(year, name.split("-")[1]) for year, _, name in files}) <= 9 + 4 - 1
+    write_partitioned(table.limit(0), f"{scratch}/none", ["year", "artist"], tasks=4)
+
+
 def test_recreated_tables_are_empty(spark, scratch):
     for _ in range(2):
         reset_tables(spark, "exact_loads", f"{scratch}/db", {"t": "id INT"})
