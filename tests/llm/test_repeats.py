@@ -3,7 +3,7 @@
 import random
 
 import starstream.llm.repeats as module
-from starstream.llm.repeats import remove_repeats
+from starstream.llm.repeats import merged_spans, remove_repeats
 
 
 def plain(texts):
@@ -48,5 +48,22 @@ def test_matches_brute_force(spark, monkeypatch):
         assert [i for i in got if got[i] != expected[i]] == []
 
 
+def test_spans_merge_where_they_touch_or_overlap(spark):
+    pick = random.Random(3)
+    spans = [(i, a, a + pick.randrange(1, 30)) for i in range(-5, 60) for a in pick.choices(range(400), k=pick.randrange(1, 40))]
+    spans += [(100, 0, 50), (100, 10, 20), (100, 30, 51), (100, 51, 60), (100, 61, 70), (101, 0, 2**31 - 1), (101, 5, 6), (102, 0, 1), (102, 0, 1)]
+    expected = {}
+    for i, start, end in sorted(spans):
+        merged = expected.setdefault(i, [])
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(end, merged[-1][1])
+        else:
+            merged.append((start, end))
+    table = spark.createDataFrame(spans, "id long, start int, end int")
+    assert {r.id: [tuple(s) for s in r.spans] for r in merged_spans(table).collect()} == expected
+    assert expected[100] == [(0, 60), (61, 70)]
+    assert merged_spans(table.limit(0)).count() == 0
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
