@@ -3,7 +3,7 @@
 import random
 
 import starstream.llm.repeats as module
-from starstream.llm.repeats import merged_spans, remove_repeats
+from starstream.llm.repeats import anchor_rows, merged_spans, remove_repeats
 
 
 def plain(texts):
@@ -48,6 +48,17 @@ def test_matches_brute_force(spark, monkeypatch):
         assert [i for i in got if got[i] != expected[i]] == []
 
 
+def test_rows_to_count_are_narrow(spark):
+    texts = spark.createDataFrame(list(made_texts().items()), "id long, text string")
+    counted = anchor_rows(texts, to_count=True)
+    assert counted.columns == ["bucket", "tied"]
+    assert sorted(r.bucket for r in counted.collect()) == sorted(r.bucket for r in anchor_rows(texts).collect())
+    # "ab" and "é" over and over: every string has several equal anchors.
+    periodic = texts.where("id in (405, 406)")
+    assert {r.tied for r in anchor_rows(periodic, to_count=True).collect()} == {True}
+    assert {r.tied for r in anchor_rows(texts.where("id = 408"), to_count=True).collect()} == {False}
+
+
 def test_spans_merge_where_they_touch_or_overlap(spark):
     pick = random.Random(3)
     spans = [(i, a, a + pick.randrange(1, 30)) for i in range(-5, 60) for a in pick.choices(range(400), k=pick.randrange(1, 40))]
